@@ -84,3 +84,37 @@ def position_in_group(df: DataFrame, group_by: Sequence[str], order_by: Sequence
     arranged = parts.sortWithinPartitions(*[F.col(g) for g in group_by], *order)
     w = Window.partitionBy(*group_by).orderBy(*order)
     return arranged.withColumn(pos_col, F.row_number().over(w).cast("bigint"))
+
+
+def positions_in_groups(df: DataFrame, group_by: Sequence[str], order_by: Sequence,
+                        pos_col: str = "position", num_partitions: int | None = None) -> DataFrame:
+    """Number the rows of each group 1..n in the order, without one task per group.
+
+    Rows are range-partitioned on (group, order) and sorted, so a large group spans
+    several partitions. Each (partition, group) piece is counted; a group's offset
+    in a partition is the sum of its pieces in earlier partitions (a window over at
+    most one row per partition per group), added to the row's local index.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    groups = [F.col(g) for g in group_by]
+    order = [*groups, *_cols(order_by)]
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_id", F.monotonically_increasing_id()))
+    ranged = (ranged.withColumn("_pid", F.shiftright(F.col("_id"), _LOCAL_BITS))
+              .withColumn("_pos", F.col("_id").bitwiseAND((1 << _LOCAL_BITS) - 1)))
+    pieces = ranged.groupBy("_pid", *group_by).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_start"))
+    w = (Window.partitionBy(*group_by).orderBy("_pid")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    pieces = pieces.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    p = pieces.select(F.col("_pid").alias("_p_pid"),
+                      *[F.col(g).alias(f"_p_{i}") for i, g in enumerate(group_by)],
+                      "_start", "_off")
+    cond = F.col("_pid") == F.col("_p_pid")
+    for i, g in enumerate(group_by):
+        cond = cond & ranged[g].eqNullSafe(F.col(f"_p_{i}"))
+    joined = ranged.join(p, cond).drop("_p_pid", *[f"_p_{i}" for i in range(len(group_by))])
+    return (joined.withColumn(pos_col, (F.col("_off") + F.col("_pos") - F.col("_start") + 1)
+                              .cast("bigint"))
+            .drop("_id", "_pid", "_pos", "_start", "_off"))
