@@ -1,0 +1,108 @@
+"""Catalog of the runnable jobs, by name.
+
+Every job is a function of (spark, tables_dir) that reads the input tables from
+``tables_dir`` and returns a DataFrame; jobs that also write outputs place them
+below the session's shared folder (``spark.checkpoint.dir``).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skytrack.plans import (approx, connections, flight_reports, genres, ingest, models,
+                            monthly, music_reports, network)
+from skytrack.streaming import jobs as streaming_jobs
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+JOBS: dict[str, Job] = {
+    # connections
+    "two_leg_itineraries": connections.two_leg_itineraries,
+    "two_leg_average_delay": connections.two_leg_average_delay,
+    "two_leg_delay_by_month": connections.two_leg_delay_by_month,
+    "connection_hub_ranking": connections.connection_hub_ranking,
+    "two_leg_delay_all_routes": connections.two_leg_delay_all_routes,
+    "three_leg_itineraries": connections.three_leg_itineraries,
+    "best_connection_per_first_leg": connections.best_connection_per_first_leg,
+    "two_leg_delay_csv_job": connections.two_leg_delay_csv_job,
+    "two_leg_delay_filter_first": connections.two_leg_delay_filter_first,
+    "two_leg_delay_filter_first_single_scan": connections.two_leg_delay_filter_first_single_scan,
+    "two_leg_delay_join_first_both_legs": connections.two_leg_delay_join_first_both_legs,
+    "two_leg_delay_join_first_first_leg": connections.two_leg_delay_join_first_first_leg,
+    # monthly delay pattern
+    "monthly_delay_pattern": monthly.monthly_delay_pattern,
+    "monthly_delay_pattern_keyed": monthly.monthly_delay_pattern_keyed,
+    "monthly_delay_pattern_report_job": monthly.monthly_delay_pattern_report_job,
+    "keyed_flight_load": monthly.keyed_flight_load,
+    "monthly_delay_pattern_keyed_job": monthly.monthly_delay_pattern_keyed_job,
+    "carrier_month_secondary_sort": monthly.carrier_month_secondary_sort,
+    "carrier_month_delay_all_years": monthly.carrier_month_delay_all_years,
+    "monthly_pattern_year_over_year": monthly.monthly_pattern_year_over_year,
+    "carrier_delay_rank_per_month": monthly.carrier_delay_rank_per_month,
+    # flight reports
+    "carrier_cancellation_rates": flight_reports.carrier_cancellation_rates,
+    "carrier_on_time_share": flight_reports.carrier_on_time_share,
+    "route_delay_summary": flight_reports.route_delay_summary,
+    "airport_daily_departures": flight_reports.airport_daily_departures,
+    "delay_by_departure_hour": flight_reports.delay_by_departure_hour,
+    "weekday_delay_pattern": flight_reports.weekday_delay_pattern,
+    "tail_turnaround": flight_reports.tail_turnaround,
+    "aircraft_daily_utilization": flight_reports.aircraft_daily_utilization,
+    "cancellation_code_breakdown": flight_reports.cancellation_code_breakdown,
+    "carrier_share_by_airport": flight_reports.carrier_share_by_airport,
+    # feed ingest
+    "flight_csv_parse": ingest.flight_csv_parse,
+    "flight_csv_validated_load": ingest.flight_csv_validated_load,
+    "flights_incremental_merge": ingest.flights_incremental_merge,
+    "flights_exact_redelivery_removal": ingest.flights_exact_redelivery_removal,
+    "flight_key_duplicates": ingest.flight_key_duplicates,
+    "late_delivery_report": ingest.late_delivery_report,
+    # genres
+    "top_genres_2000_to_2010": genres.top_genres_2000_to_2010,
+    "top_genres_since_2000": genres.top_genres_since_2000,
+    "genre_ranking": genres.genre_ranking,
+    "top_genres_by_year": genres.top_genres_by_year,
+    "genre_popularity_trend": genres.genre_popularity_trend,
+    "genre_distinct_listeners": genres.genre_distinct_listeners,
+    "genre_co_occurrence": genres.genre_co_occurrence,
+    "user_top_genre": genres.user_top_genre,
+    "untagged_artist_plays": genres.untagged_artist_plays,
+    "genre_spelling_variants": genres.genre_spelling_variants,
+    "genre_top_songs": genres.genre_top_songs,
+    "genre_listeners_approx": genres.genre_listeners_approx,
+    # music reports
+    "top_songs": music_reports.top_songs,
+    "top_artists_by_plays": music_reports.top_artists_by_plays,
+    "song_listener_stats": music_reports.song_listener_stats,
+    "user_activity_summary": music_reports.user_activity_summary,
+    "tracks_per_song_report": music_reports.tracks_per_song_report,
+    "tracks_year_quality": music_reports.tracks_year_quality,
+    "music_tsv_ingest": music_reports.music_tsv_ingest,
+    # approximate statistics
+    "delay_percentiles_approx": approx.delay_percentiles_approx,
+    "distinct_aircraft_approx": approx.distinct_aircraft_approx,
+    "listen_count_quantiles_approx": approx.listen_count_quantiles_approx,
+    "heavy_hitter_songs_approx": approx.heavy_hitter_songs_approx,
+    # networks
+    "airport_pagerank": network.airport_pagerank,
+    "airport_reachability_same_day": network.airport_reachability_same_day,
+    "artist_similarity_by_listeners": network.artist_similarity_by_listeners,
+    # models
+    "arrival_delay_model": models.arrival_delay_model,
+    "song_recommendations": models.song_recommendations,
+    "artist_genre_inference": models.artist_genre_inference,
+    # streaming
+    "streaming_flight_ingest": streaming_jobs.streaming_flight_ingest,
+    "streaming_keyed_upsert": streaming_jobs.streaming_keyed_upsert,
+    "streaming_carrier_month_delay": streaming_jobs.streaming_carrier_month_delay,
+    "streaming_daily_airport_delay": streaming_jobs.streaming_daily_airport_delay,
+    "streaming_two_leg_pairs": streaming_jobs.streaming_two_leg_pairs,
+    "streaming_genre_totals": streaming_jobs.streaming_genre_totals,
+    "streaming_flight_dedup": streaming_jobs.streaming_flight_dedup,
+}
+
+
+def run(spark: SparkSession, name: str, tables_dir: str) -> DataFrame:
+    return JOBS[name](spark, tables_dir)

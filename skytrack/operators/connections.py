@@ -30,9 +30,6 @@ from pyspark.sql import functions as F
 
 from skytrack.functions.expressions import clock_gap_minutes
 
-_ZERO = F.lit(0.0)
-
-
 def connection_pairs(first: DataFrame, second: DataFrame) -> DataFrame:
     """Every (first, second) connection with its total arrival delay.
 
@@ -69,7 +66,7 @@ def _leg_summary(legs: DataFrame, prefix: str, hub_col: str, time_col: str,
     return grouped.groupBy(*key_cols).agg(
         F.count(F.lit(1)).alias(f"{prefix}_n"),
         F.count("arr_delay").alias(f"{prefix}_nn"),
-        F.coalesce(F.sum("arr_delay"), _ZERO).alias(f"{prefix}_s"))
+        F.coalesce(F.sum("arr_delay"), F.lit(0.0)).alias(f"{prefix}_s"))
 
 
 def combine_stats(n1, nn1, s1, n2, nn2, s2) -> tuple[Column, Column, Column]:
@@ -191,7 +188,7 @@ def three_leg_summary(first: DataFrame, middle: DataFrame, third: DataFrame) ->
                   F.col("dep_time").alias("m_dep"), F.col("dest").alias("m_dest"),
                   F.col("arr_time").alias("m_arr"))
          .agg(F.count(F.lit(1)).alias("m_n"), F.count("arr_delay").alias("m_nn"),
-              F.coalesce(F.sum("arr_delay"), _ZERO).alias("m_s")))
+              F.coalesce(F.sum("arr_delay"), F.lit(0.0)).alias("m_s")))
     n12, nn12, s12 = combine_stats(F.col("f_n"), F.col("f_nn"), F.col("f_s"),
                                    F.col("m_n"), F.col("m_nn"), F.col("m_s"))
     two = (f.join(m, (f.f_date == m.m_date) & (f.f_hub == m.m_hub) & (m.m_dep > f.f_t))

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from skytrack.functions.expressions import month_index
 from skytrack.operators.dedup import earliest_per_key, latest_per_key, record_columns
-from skytrack.session import new_work_dir
+from skytrack.session import new_work_dir, path_exists
 from skytrack.sources.flight_lines import (
     classify_lines, good_rows, parse_lines, quarantine_rows, with_fields, is_header)
 from skytrack.tables import DELIVERY_COLUMNS, FLIGHT_KEY, FLIGHT_LINES, FLIGHTS, read_table
@@ -100,13 +100,10 @@ def merge_file(spark: SparkSession, delivered: DataFrame, table_dir: str, stage_
 
 def merged_files(spark: SparkSession, log_dir: str) -> list[str]:
     """Files already merged, in merge order (empty when no log exists yet)."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(log_dir)
-        return [r["source_file"] for r in log.orderBy("seq").collect()]
-    except Exception as exc:  # the log folder does not exist before the first merge
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
+    if not path_exists(spark, log_dir):
+        return []
+    log = spark.read.schema(LOG_SCHEMA).parquet(log_dir)
+    return [r["source_file"] for r in log.orderBy("seq").collect()]
 
 
 def incremental_merge(flights: DataFrame, state_dir: str, max_files: int | None = None) -> DataFrame:
