@@ -28,6 +28,16 @@ def _cols(cols: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _range_partitioned(df: DataFrame, order: list[Column], num_partitions: int | None) -> DataFrame:
+    """Range partitions on the order; without a count, adaptive execution sizes them.
+
+    Coalesced range partitions stay contiguous, so partition order is still key order.
+    """
+    if num_partitions:
+        return df.repartitionByRange(num_partitions, *order)
+    return df.repartitionByRange(*order)
+
+
 def top_k(df: DataFrame, order_by: Sequence, k: int, rank_col: str = "rank") -> DataFrame:
     """The first k rows in the order, numbered 1..k in ``rank_col``."""
     order = _cols(order_by)
@@ -54,10 +64,8 @@ def rank_within(df: DataFrame, group_by: Sequence[str], order_by: Sequence,
 def global_rank(df: DataFrame, order_by: Sequence, rank_col: str = "rank",
                 num_partitions: int | None = None) -> DataFrame:
     """Number all rows 1..n in a total order, distributed over range partitions."""
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     order = _cols(order_by)
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = (_range_partitioned(df, order, num_partitions).sortWithinPartitions(*order)
               .withColumn("_id", F.monotonically_increasing_id()))
     ranged = (ranged.withColumn("_pid", F.shiftright(F.col("_id"), _LOCAL_BITS))
               .withColumn("_pos", F.col("_id").bitwiseAND((1 << _LOCAL_BITS) - 1)))
@@ -95,11 +103,9 @@ def positions_in_groups(df: DataFrame, group_by: Sequence[str], order_by: Sequen
     in a partition is the sum of its pieces in earlier partitions (a window over at
     most one row per partition per group), added to the row's local index.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     groups = [F.col(g) for g in group_by]
     order = [*groups, *_cols(order_by)]
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = (_range_partitioned(df, order, num_partitions).sortWithinPartitions(*order)
               .withColumn("_id", F.monotonically_increasing_id()))
     ranged = (ranged.withColumn("_pid", F.shiftright(F.col("_id"), _LOCAL_BITS))
               .withColumn("_pos", F.col("_id").bitwiseAND((1 << _LOCAL_BITS) - 1)))

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from skytrack.functions.expressions import safe_ratio
 from skytrack.operators.crediting import credited, song_totals
+from skytrack.operators.filters import year_range
 from skytrack.operators.ranking import global_rank, top_k, top_k_per_group
 from skytrack.session import new_work_dir
 from skytrack.sources import catalog, delimited
@@ -49,13 +50,7 @@ def _declared(spark: SparkSession, tables_dir: str):
 
 
 def _year_between(lo: int | None, hi: int | None):
-    y = F.col("year")
-    cond = y.isNotNull()
-    if lo is not None:
-        cond = cond & (y >= lo)
-    if hi is not None:
-        cond = cond & (y <= hi)
-    return cond
+    return year_range(F.col("year"), lo, hi)
 
 
 # ---------------------------------------------------------------- DataFrame level

@@ -18,7 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skytrack.functions.expressions import key_part
 from skytrack.operators.dedup import latest_per_key
+from skytrack.operators.filters import filter_equals, require_fields
 from skytrack.operators.ranking import positions_in_groups
 from skytrack.operators.series import fill_periods, period_stats, rounded_up_means, series_lines
 from skytrack.session import new_work_dir
@@ -33,11 +35,9 @@ REPORT_YEAR = 2008
 
 def usable_for_pattern(flights: DataFrame, year: int | None = REPORT_YEAR) -> DataFrame:
     """Rows with carrier, delay and cancelled flag present and not cancelled."""
-    cond = (F.col("carrier").isNotNull() & F.col("arr_delay").isNotNull()
-            & F.col("cancelled").isNotNull() & (F.col("cancelled") != 1))
-    if year is not None:
-        cond = cond & (F.col("year") == year)
-    return flights.where(cond)
+    present = require_fields(flights, ["carrier", "arr_delay", "cancelled"])
+    kept = present.where(F.col("cancelled") != 1)
+    return filter_equals(kept, {"year": year}) if year is not None else kept
 
 
 def delay_pattern(flights: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
@@ -89,7 +89,7 @@ def write_report(lines_df: DataFrame, out_dir: str) -> DataFrame:
     """Write the report lines as text; return (carrier, line) read back from the output."""
     delimited.write_text_lines(lines_df, out_dir)
     text = delimited.read_text_lines(lines_df.sparkSession, out_dir)
-    return text.select(F.split_part(F.col("line"), F.lit(", "), F.lit(1)).alias("carrier"), "line")
+    return text.select(key_part(F.col("line"), 0, ", ").alias("carrier"), "line")
 
 
 # ---------------------------------------------------------------- (spark, tables_dir) jobs

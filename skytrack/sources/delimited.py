@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Quoting and escaping off: the empty string is Spark's "no quote character" value.
-_NO_QUOTE = {"quote": "", "escape": ""}
+# Text kept exactly: quoting off (the empty string is Spark's "no quote character"
+# value) and white space around values kept (Spark's writer trims it by default).
+_NO_QUOTE = {"quote": "", "escape": "", "ignoreLeadingWhiteSpace": "false",
+             "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists") -> None:

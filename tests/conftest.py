@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
     checkpoints = tmp_path_factory.mktemp("checkpoints")
     session = (SparkSession.builder.master("local[*]").appName("skytrack-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
