@@ -10,8 +10,9 @@
   one task: rows are range-partitioned and sorted, each partition's row count is
   computed, and a partition's offset (a running sum over one row per partition)
   is added to the local position.
-* ``position_in_group`` exposes each row's position inside its group in a given
-  order (the secondary-sort pattern: one exchange on the group, a local sort).
+* ``positions_in_groups`` numbers rows inside their groups in a given order with
+  range partitions, so a large group spans many tasks; ``next_in_group`` pairs
+  each row with its successor through that numbering.
 """
 
 from __future__ import annotations
@@ -84,16 +85,6 @@ def rank_rows(df: DataFrame, order_by: Sequence, rank_col: str = "rank") -> Data
     return global_rank(df, order_by, rank_col)
 
 
-def position_in_group(df: DataFrame, group_by: Sequence[str], order_by: Sequence,
-                      num_partitions: int | None = None, pos_col: str = "position") -> DataFrame:
-    """Secondary sort: every group's rows in one partition, ordered, with positions."""
-    order = _cols(order_by)
-    parts = df.repartition(num_partitions, *group_by) if num_partitions else df.repartition(*group_by)
-    arranged = parts.sortWithinPartitions(*[F.col(g) for g in group_by], *order)
-    w = Window.partitionBy(*group_by).orderBy(*order)
-    return arranged.withColumn(pos_col, F.row_number().over(w).cast("bigint"))
-
-
 def positions_in_groups(df: DataFrame, group_by: Sequence[str], order_by: Sequence,
                         pos_col: str = "position", num_partitions: int | None = None) -> DataFrame:
     """Number the rows of each group 1..n in the order, without one task per group.
@@ -124,3 +115,23 @@ def positions_in_groups(df: DataFrame, group_by: Sequence[str], order_by: Sequen
     return (joined.withColumn(pos_col, (F.col("_off") + F.col("_pos") - F.col("_start") + 1)
                               .cast("bigint"))
             .drop("_id", "_pid", "_pos", "_start", "_off"))
+
+
+def next_in_group(df: DataFrame, group_by: Sequence[str], order_by: Sequence,
+                  carry: Sequence[str], prefix: str = "next_") -> DataFrame:
+    """Each row with columns of the row after it in its group (rows without a next dropped).
+
+    Rows are numbered inside their groups by ``positions_in_groups`` (no task holds a
+    whole group), then joined to their successor on (group, position + 1), a key
+    that is unique per row, so even a group holding a large share of the rows is
+    spread evenly. The order must be total within each group.
+    """
+    numbered = positions_in_groups(df, group_by, order_by, pos_col="_p")
+    succ = numbered.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_by)],
+                           (F.col("_p") - 1).alias("_prev"),
+                           *[F.col(c).alias(f"{prefix}{c}") for c in carry])
+    cond = F.col("_p") == F.col("_prev")
+    for i, g in enumerate(group_by):
+        cond = cond & numbered[g].eqNullSafe(F.col(f"_g{i}"))
+    joined = numbered.join(succ, cond, "inner")
+    return joined.drop("_p", "_prev", *[f"_g{i}" for i in range(len(group_by))])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skytrack.functions.expressions import clock_gap_minutes, safe_ratio
 from skytrack.operators.filters import flown
+from skytrack.operators.ranking import next_in_group
 from skytrack.tables import FLIGHTS, read_table
 
 
@@ -85,19 +86,18 @@ def weekday_delay_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tail_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ground time between consecutive legs of each aircraft on each day.
 
-    A window per (tail_num, flight_date): one aircraft's legs of one day.
+    Legs are ordered by (dep_time, line_no) within (tail_num, flight_date); the next
+    leg is found with a distributed position join rather than a window, so a
+    placeholder tail number carrying very many legs does not land on one task.
     """
     f = _flights(spark, tables_dir).where(
         F.col("tail_num").isNotNull() & F.col("flight_date").isNotNull()
         & F.col("dep_time").isNotNull() & F.col("arr_time").isNotNull()
-        & (F.col("cancelled") == 0))
-    w = Window.partitionBy("tail_num", "flight_date").orderBy("dep_time", "line_no")
-    nxt = f.select(
-        "line_no", "tail_num", "flight_date", "dest", "arr_time",
-        F.lead("line_no").over(w).alias("next_line_no"),
-        F.lead("origin").over(w).alias("next_origin"),
-        F.lead("dep_time").over(w).alias("next_dep_time"))
-    return nxt.where(F.col("next_line_no").isNotNull()).select(
+        & (F.col("cancelled") == 0)
+    ).select("line_no", "tail_num", "flight_date", "origin", "dest", "dep_time", "arr_time")
+    paired = next_in_group(f, ["tail_num", "flight_date"], ["dep_time", "line_no"],
+                           ["line_no", "origin", "dep_time"])
+    return paired.select(
         "line_no", "next_line_no", "tail_num", "flight_date", "dest", "next_origin",
         clock_gap_minutes(F.col("next_dep_time"), F.col("arr_time")).alias("ground_minutes"),
         F.coalesce(F.col("dest") == F.col("next_origin"), F.lit(False)).alias("same_airport"))
