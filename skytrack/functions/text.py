@@ -16,6 +16,9 @@ _CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 # A decimal number as text: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent. NaN and Infinity are not numbers here.
+# A double-quoted run, doubled quotes included.
+_QUOTED = r'"(?:[^"]|"")*"'
+
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
@@ -45,8 +48,25 @@ def csv_fields(line) -> Column:
 
 
 def csv_field_count(line) -> Column:
-    """Number of fields of a CSV line, counting commas outside quotes."""
-    return F.size(F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(_CSV_FIELD), 1))
+    """Number of fields of a CSV line: commas outside double quotes, plus one."""
+    unquoted = F.regexp_replace(_col(line), _QUOTED, "")
+    return (F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1).cast("int")
+
+
+def csv_record(line, width: int) -> Column:
+    """The first ``width`` fields of a CSV line as a struct of strings c0, c1, ...
+
+    Spark's CSV parser (``from_csv``) reads the line: double quotes group commas,
+    a doubled quote inside quotes is one quote, a shorter line leaves the missing
+    fields null and extra fields are ignored.
+    """
+    ddl = ", ".join(f"c{i} string" for i in range(width))
+    return F.from_csv(_col(line), ddl, {"escape": '"', "mode": "PERMISSIVE"})
+
+
+def record_field(record, index: int) -> Column:
+    """Field ``index`` of a ``csv_record`` struct; empty text is null."""
+    return F.nullif(_col(record)[f"c{index}"], F.lit(""))
 
 
 def field_at(fields, index: int) -> Column:

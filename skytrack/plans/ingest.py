@@ -16,7 +16,7 @@ from skytrack.functions.expressions import month_index
 from skytrack.operators.dedup import earliest_per_key, latest_per_key, record_columns
 from skytrack.session import new_work_dir, path_exists
 from skytrack.sources.flight_lines import (
-    classify_lines, good_rows, parse_lines, quarantine_rows, with_fields, is_header)
+    TYPED_COLUMNS, classify_lines, good_rows, is_header, quarantine_rows, typed_field, with_record)
 from skytrack.tables import DELIVERY_COLUMNS, FLIGHT_KEY, FLIGHT_LINES, FLIGHTS, read_table
 
 # Columns kept per key by the keyed flights table.
@@ -30,9 +30,10 @@ LOG_SCHEMA = T.StructType([T.StructField("seq", T.IntegerType()),
 
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """Typed rows, one per line that is neither a header nor empty."""
-    f = with_fields(lines)
-    kept = f.where(~is_header(F.col("fields")) & (F.col("line") != ""))
-    return parse_lines(kept.drop("fields"))
+    parsed = with_record(lines)
+    kept = parsed.where(~is_header(F.col("rec")) & (F.col("line") != ""))
+    return kept.select("line_no", "source_file",
+                       *[typed_field(F.col("rec"), c) for c in TYPED_COLUMNS])
 
 
 def validated_load(lines: DataFrame, good_dir: str, quarantine_dir: str) -> DataFrame:

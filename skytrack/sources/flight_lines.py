@@ -1,8 +1,9 @@
 """Raw comma-separated on-time lines: parsing, validation and the keyed load.
 
-Lines arrive as text (one per row, with delivery metadata). They are tokenised
-in the JVM with a regular expression that honours double quotes, so the same
-code runs on a table of lines or on text files read with ``spark.read.text``.
+Lines arrive as text (one per row, with delivery metadata). Fixed positions are
+read with Spark's CSV parser (``from_csv``); where every field of a line is
+needed, a regular expression that honours double quotes splits it. Both run in
+the JVM, on a table of lines or on text files read with ``spark.read.text``.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import types as T
 
 from skytrack.functions.expressions import build_key
 from skytrack.functions.text import (
-    csv_fields, field_at, is_decimal, parse_double, parse_int, parse_iso_date)
+    csv_field_count, csv_fields, csv_record, field_at, is_decimal, parse_double, parse_int,
+    parse_iso_date, record_field)
 
 # 0-based positions of the fields the analyses read, with their types.
 FIELD_POSITIONS = {
@@ -46,9 +48,10 @@ HEADER_FIRST_FIELD = "Year"
 LINE_SCHEMA = T.StructType([T.StructField("line", T.StringType())])
 
 
-def typed_field(fields: Column, name: str) -> Column:
+def typed_field(record: Column, name: str) -> Column:
+    """A named field of a ``csv_record`` struct, typed."""
     pos, kind = FIELD_POSITIONS[name]
-    raw = field_at(fields, pos)
+    raw = record_field(record, pos)
     if kind == "int":
         return parse_int(raw).alias(name)
     if kind == "double":
@@ -58,48 +61,56 @@ def typed_field(fields: Column, name: str) -> Column:
     return raw.alias(name)
 
 
+def with_record(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``rec``: the first 44 fields of each line (all positions the analyses read)."""
+    return lines.withColumn("rec", csv_record(F.col(line_col), MIN_FIELDS))
+
+
 def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``fields``: the unquoted fields of each line."""
+    """Add ``fields``: every unquoted field of each line, however many there are."""
     return lines.withColumn("fields", csv_fields(F.col(line_col)))
 
 
 def parse_lines(lines: DataFrame, columns=None, keep=("line_no", "source_file")) -> DataFrame:
-    """Typed rows of the chosen fields, one per line (header and blank lines give nulls)."""
+    """Typed rows of the chosen fields, one per line (header and blank lines give nulls).
+
+    Each line is parsed once into a record column and every typed field is read
+    from it; the optimizer does not inline the parser into each use.
+    """
     columns = list(columns or TYPED_COLUMNS)
-    f = csv_fields(F.col("line"))
-    return lines.select(*[F.col(k) for k in keep], *[typed_field(f, c) for c in columns])
+    parsed = lines.select(*[F.col(k) for k in keep], csv_record(F.col("line"), MIN_FIELDS).alias("rec"))
+    return parsed.select(*[F.col(k) for k in keep], *[typed_field(F.col("rec"), c) for c in columns])
 
 
-def is_header(fields: Column) -> Column:
-    return F.coalesce(field_at(fields, 0) == HEADER_FIRST_FIELD, F.lit(False))
+def is_header(record: Column) -> Column:
+    return F.coalesce(record_field(record, 0) == HEADER_FIRST_FIELD, F.lit(False))
 
 
-def rejection_reason(line: Column, fields: Column) -> Column:
+def rejection_reason(line: Column, record: Column, n_fields: Column) -> Column:
     """The first failing check of a raw line, or null for a good line."""
-    n = F.size(fields)
     bad_number = F.lit(False)
     for pos in NUMERIC_POSITIONS:
-        v = field_at(fields, pos)
+        v = record_field(record, pos)
         bad_number = bad_number | (v.isNotNull() & ~is_decimal(v))
-    date_text = field_at(fields, DATE_POSITION)
+    date_text = record_field(record, DATE_POSITION)
     bad_date = date_text.isNotNull() & parse_iso_date(date_text).isNull()
-    return (F.when(is_header(fields), F.lit("header"))
+    return (F.when(is_header(record), F.lit("header"))
             .when(line == "", F.lit("blank"))
-            .when(n < MIN_FIELDS, F.lit("short"))
+            .when(n_fields < MIN_FIELDS, F.lit("short"))
             .when(bad_number, F.lit("bad_number"))
             .when(bad_date, F.lit("bad_date")))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Lines with their fields and rejection reason (null when good)."""
-    f = with_fields(lines)
-    return f.withColumn("reason", rejection_reason(F.col("line"), F.col("fields")))
+    """Lines with their parsed record, field count and rejection reason (null when good)."""
+    parsed = with_record(lines).withColumn("n_fields", csv_field_count(F.col("line")))
+    return parsed.withColumn("reason", rejection_reason(F.col("line"), F.col("rec"), F.col("n_fields")))
 
 
 def good_rows(classified: DataFrame) -> DataFrame:
     """Typed rows of the lines that pass validation."""
     return classified.where(F.col("reason").isNull()).select(
-        "line_no", "source_file", *[typed_field(F.col("fields"), c) for c in TYPED_COLUMNS])
+        "line_no", "source_file", *[typed_field(F.col("rec"), c) for c in TYPED_COLUMNS])
 
 
 def quarantine_rows(classified: DataFrame) -> DataFrame:
@@ -117,8 +128,9 @@ def keyed_lines(lines: DataFrame) -> DataFrame:
     partial-then-final hash aggregate and a hot key never gathers its rows in one
     place.
     """
-    fields = csv_fields(F.col("line"))
-    keyed = lines.select(
+    tokenised = lines.select("received_at", "line_no", csv_fields(F.col("line")).alias("fields"))
+    fields = F.col("fields")
+    keyed = tokenised.select(
         build_key([field_at(fields, p) for p in KEY_POSITIONS]).alias("row_key"),
         F.struct(F.col("received_at"), F.col("line_no"), fields.alias("fields")).alias("v"))
     return (keyed.groupBy("row_key").agg(F.max("v").alias("v"))
