@@ -62,8 +62,17 @@ def typed_field(record: Column, name: str) -> Column:
 
 
 def with_record(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``rec``: the first 44 fields of each line (all positions the analyses read)."""
-    return lines.withColumn("rec", csv_record(F.col(line_col), MIN_FIELDS))
+    """Add ``rec``: the first 44 fields of each line (all positions the analyses read).
+
+    The parser runs inside a one-row generator (``inline`` of a one-element
+    array). Predicates on the parsed fields cannot be pushed below a generator's
+    output, so later filters stop there instead of copying the parser into every
+    predicate, and each line is parsed exactly once.
+    """
+    width = MIN_FIELDS
+    exploded = lines.select("*", F.inline(F.array(csv_record(F.col(line_col), width))))
+    cols = [F.col(f"c{i}") for i in range(width)]
+    return exploded.select(*[F.col(c) for c in lines.columns], F.struct(*cols).alias("rec"))
 
 
 def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -74,11 +83,11 @@ def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def parse_lines(lines: DataFrame, columns=None, keep=("line_no", "source_file")) -> DataFrame:
     """Typed rows of the chosen fields, one per line (header and blank lines give nulls).
 
-    Each line is parsed once into a record column and every typed field is read
-    from it; the optimizer does not inline the parser into each use.
+    Each line is parsed once (see ``with_record``) and every typed field is read
+    from the parsed record.
     """
     columns = list(columns or TYPED_COLUMNS)
-    parsed = lines.select(*[F.col(k) for k in keep], csv_record(F.col("line"), MIN_FIELDS).alias("rec"))
+    parsed = with_record(lines.select(*[F.col(k) for k in keep], F.col("line")))
     return parsed.select(*[F.col(k) for k in keep], *[typed_field(F.col("rec"), c) for c in columns])
 
 
