@@ -168,14 +168,15 @@ def two_leg_csv_job(lines: DataFrame, stage_dir: str, out_dir: str) -> DataFrame
     mean = (staged.agg(F.avg("total_delay").alias("avg_total_delay"),
                        F.count(F.lit(1)).alias("n_pairs"))
             .where(F.col("n_pairs") > 0))
+    # A null mean is written as an empty field so the count keeps its position.
     delimited.write_text_lines(
-        mean.select(F.concat_ws("\t", F.col("avg_total_delay").cast("string"),
+        mean.select(F.concat_ws("\t", F.coalesce(F.col("avg_total_delay").cast("string"), F.lit("")),
                                 F.col("n_pairs").cast("string")).alias("line")).coalesce(1),
         out_dir)
     out = delimited.read_text_lines(spark, out_dir)
     parts = F.split(F.col("line"), "\t")
-    return out.select(parts[0].cast("double").alias("avg_total_delay"),
-                      parts[1].cast("bigint").alias("n_pairs"))
+    return out.select(parts[0].try_cast("double").alias("avg_total_delay"),
+                      parts[1].try_cast("bigint").alias("n_pairs"))
 
 
 def filter_first_two_leg(lines: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from skytrack.functions.expressions import safe_ratio
 from skytrack.operators.crediting import credited, song_totals
 from skytrack.operators.filters import year_range
+from skytrack.operators.pairs import shared_group_counts
 from skytrack.operators.ranking import global_rank, top_k, top_k_per_group
 from skytrack.session import new_work_dir
 from skytrack.sources import catalog, delimited
@@ -147,15 +148,13 @@ def genre_listeners_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def genre_co_occurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of genres tagging the same artists, with the number of such artists.
 
-    Tags are made distinct per artist first; an artist carries a handful of tags,
-    so the self-join emits only a few pairs per artist.
+    Tags are made distinct per artist; pairs come from the blocked self-join of
+    ``operators.pairs``, so no artist's tag list is paired inside one task.
     """
-    tags = (read_table(spark, tables_dir, ARTIST_TAGS).where(F.col("genre").isNotNull())
-            .select("artist_id", "genre").distinct())
-    a = tags.select("artist_id", F.col("genre").alias("genre_a"))
-    b = tags.select("artist_id", F.col("genre").alias("genre_b"))
-    pairs = a.join(b, "artist_id").where(F.col("genre_a") < F.col("genre_b"))
-    return pairs.groupBy("genre_a", "genre_b").agg(F.count(F.lit(1)).alias("n_artists"))
+    tags = read_table(spark, tables_dir, ARTIST_TAGS)
+    return shared_group_counts(tags, "artist_id", "genre").select(
+        F.col("item_a").alias("genre_a"), F.col("item_b").alias("genre_b"),
+        F.col("n_shared").alias("n_artists"))
 
 
 def user_top_genre(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def shared_root(spark: SparkSession) -> str:
     because a machine-local folder is not visible to other executors.
     """
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
+    root = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_KEY, None)
     if root:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
@@ -61,9 +61,8 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="skytrack-")
-    spark.conf.set(CHECKPOINT_KEY, root)
     sc.setCheckpointDir(root)
-    return root
+    return sc.getCheckpointDir() or root
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
