@@ -32,7 +32,7 @@ def _add(y1: DataFrame, y2: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, doublings: int = 8,
-             dense_limit: int = 3000, tol: float = 1e-12, max_iter: int = 500) -> DataFrame:
+             dense_limit: int = 1000, tol: float = 1e-12, max_iter: int = 500) -> DataFrame:
     """PageRank with dangling mass spread uniformly; returns (node, pagerank) summing to 1.
 
     ``edges``: (src, dst, w) with positive weights and src <> dst; ``nodes``: (node).

@@ -44,3 +44,14 @@ def test_music_round_trip_loses_nothing(spark, tmp_path):
         "artist_id", F.when(F.col("genre") == "", None).otherwise(F.col("genre")).alias("genre")))
     assert _rows(back["tracks_positions"]) == _rows(
         tracks.select(*empty_as_null).select("song_id", "artist_id", "year"))
+
+
+def test_lines_from_text_files_parse_like_the_table(spark, tmp_path):
+    from skytrack.sources.flight_lines import parse_lines, read_line_files
+    from skytrack.tables import FLIGHT_LINES
+    lines = read_table(spark, tables("odd"), FLIGHT_LINES)
+    folder = str(tmp_path / "csv")
+    lines.select("line").write.text(folder)
+    from_files = parse_lines(read_line_files(spark, folder), keep=())
+    from_table = parse_lines(lines, keep=())
+    assert _rows(from_files) == _rows(from_table)
