@@ -107,6 +107,19 @@ def merged_files(spark: SparkSession, log_dir: str) -> list[str]:
     return [r["source_file"] for r in log.orderBy("seq").collect()]
 
 
+def split_deliveries(flights: DataFrame, landing_dir: str) -> DataFrame:
+    """The feed as one folder per delivered file (partitioned by source_file).
+
+    Written in one pass, once; a restart reuses a completed split. Each merge then
+    reads only its own file's folder through partition pruning instead of
+    scanning the whole feed.
+    """
+    spark = flights.sparkSession
+    if not path_exists(spark, f"{landing_dir}/_SUCCESS"):
+        flights.write.mode("overwrite").partitionBy("source_file").parquet(landing_dir)
+    return spark.read.parquet(landing_dir)
+
+
 def incremental_merge(flights: DataFrame, state_dir: str, max_files: int | None = None) -> DataFrame:
     """Merge delivered files, oldest first, into ``state_dir/table``; resumable.
 
@@ -117,16 +130,17 @@ def incremental_merge(flights: DataFrame, state_dir: str, max_files: int | None
     """
     spark = flights.sparkSession
     table_dir, log_dir = f"{state_dir}/table", f"{state_dir}/log"
+    deliveries = split_deliveries(flights, f"{state_dir}/deliveries")
     done = merged_files(spark, log_dir)
     # The delivery list: one row per file, ordered on the driver.
     order = [r["source_file"] for r in
-             delivery_order(flights).orderBy("first_received", "source_file").collect()]
+             delivery_order(deliveries).orderBy("first_received", "source_file").collect()]
     pending = [f for f in order if f not in set(done)]
     if max_files is not None:
         pending = pending[:max_files]
     seq = len(done)
     for name in pending:
-        delivered = flights.where(F.col("source_file") == name)
+        delivered = deliveries.where(F.col("source_file") == name)
         merge_file(spark, delivered, table_dir, f"{state_dir}/stage-{seq:06d}", table_exists=seq > 0)
         spark.createDataFrame([(seq, name)], LOG_SCHEMA).write.mode("append").parquet(log_dir)
         seq += 1
