@@ -24,6 +24,7 @@ JOBS: dict[str, Job] = {
     "two_leg_delay_by_month": connections.two_leg_delay_by_month,
     "connection_hub_ranking": connections.connection_hub_ranking,
     "two_leg_delay_all_routes": connections.two_leg_delay_all_routes,
+    "two_leg_route_delay_by_month": connections.two_leg_route_delay_by_month,
     "three_leg_itineraries": connections.three_leg_itineraries,
     "best_connection_per_first_leg": connections.best_connection_per_first_leg,
     "two_leg_delay_csv_job": connections.two_leg_delay_csv_job,
@@ -72,6 +73,7 @@ JOBS: dict[str, Job] = {
     "genre_spelling_variants": genres.genre_spelling_variants,
     "genre_top_songs": genres.genre_top_songs,
     "genre_listeners_approx": genres.genre_listeners_approx,
+    "user_genre_diversity": genres.user_genre_diversity,
     # music reports
     "top_songs": music_reports.top_songs,
     "top_artists_by_plays": music_reports.top_artists_by_plays,

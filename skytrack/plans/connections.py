@@ -122,6 +122,20 @@ def all_routes_mean_delay(flights: DataFrame, start=WINDOW[0], end=WINDOW[1]) ->
         extra_condition=distinct_ends).select("origin", "dest", "n_pairs", "avg_total_delay")
 
 
+def all_routes_by_month(flights: DataFrame, start=WINDOW[0], end=WINDOW[1]) -> DataFrame:
+    """As ``all_routes_mean_delay``, per first-leg (year, month) as well."""
+    legs = filters.completed_legs(flights, start, end)
+
+    def distinct_ends(f, s):
+        return (f.origin != s.dest) & (f.f_hub != s.dest) & (s.s_hub != f.origin)
+
+    return connection_summary(
+        legs, legs,
+        first_keys={"origin": F.col("origin"), "year": F.col("year"), "month": F.col("month")},
+        second_keys={"dest": F.col("dest")}, extra_condition=distinct_ends,
+    ).select("origin", "dest", "year", "month", "n_pairs", "avg_total_delay")
+
+
 def three_leg_mean_delay(flights: DataFrame, origin: str = ORIGIN, dest: str = DEST,
                          start=WINDOW[0], end=WINDOW[1]) -> DataFrame:
     """n_trips and avg_total_delay of origin -> X -> Y -> dest same-day chains."""
@@ -221,6 +235,11 @@ def two_leg_delay_all_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return all_routes_mean_delay(read_table(spark, tables_dir, FLIGHTS))
 
 
+def two_leg_route_delay_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trend of two-leg connections for every origin/destination pair."""
+    return all_routes_by_month(read_table(spark, tables_dir, FLIGHTS))
+
+
 def three_leg_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return three_leg_mean_delay(read_table(spark, tables_dir, FLIGHTS))
 

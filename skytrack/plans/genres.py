@@ -203,3 +203,23 @@ def genre_top_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k_per_group(totals, ["genre"], [F.desc("listen_count"), F.asc("song_id")], 5).select(
         "genre", F.col("rank").cast("int").alias("rank"), "song_id", "listen_count")
 
+
+
+def user_genre_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How widely each user's credited plays spread over genres.
+
+    Per user with a credited combination: n_genres, listen_count (total credited
+    plays) and entropy = -sum p log2 p over genres, p = the genre's share of the
+    user's credited plays (genres with 0 plays add nothing; null when the total
+    is 0). Built on the per-(user, genre) totals, a handful of rows per user.
+    """
+    per_user = credited(*_music(spark, tables_dir), by_user=True)
+    totals = per_user.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_genres"), F.sum("listen_count").alias("_total"))
+    p = F.col("listen_count") / F.col("_total")
+    terms = per_user.join(totals, "user_id").select(
+        "user_id", "n_genres", "_total",
+        F.when((F.col("_total") > 0) & (F.col("listen_count") > 0), -p * F.log2(p)).alias("_h"))
+    return terms.groupBy("user_id", "n_genres", "_total").agg(F.sum("_h").alias("_entropy")).select(
+        "user_id", "n_genres", F.col("_total").cast("bigint").alias("listen_count"),
+        F.when(F.col("_total") > 0, F.coalesce(F.col("_entropy"), F.lit(0.0))).alias("entropy"))
