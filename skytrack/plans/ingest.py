@@ -75,7 +75,7 @@ def _merged_rows(df: DataFrame) -> DataFrame:
 
 
 def merge_file(spark: SparkSession, delivered: DataFrame, table_dir: str, stage_dir: str,
-               table_exists: bool) -> None:
+               table_exists: bool, months: list[tuple[int, int]] | None = None) -> None:
     """Upsert one delivered file into the keyed table, rewriting only touched months.
 
     The table is partitioned by (year, month), which are part of the flight key, so
@@ -83,8 +83,9 @@ def merge_file(spark: SparkSession, delivered: DataFrame, table_dir: str, stage_
     partitions are read (pruned by the partition filter), merged with the file,
     staged, and swapped in with a dynamic partition overwrite.
     """
-    months = [(r["year"], r["month"]) for r in
-              delivered.select("year", "month").distinct().collect()]
+    if months is None:
+        months = [(r["year"], r["month"]) for r in
+                  delivered.select("year", "month").distinct().collect()]
     incoming = delivered.select(*FLIGHT_KEY, "received_at", *MERGED_VALUE_COLUMNS)
     if table_exists and months:
         touched = F.lit(False)
@@ -132,16 +133,22 @@ def incremental_merge(flights: DataFrame, state_dir: str, max_files: int | None
     table_dir, log_dir = f"{state_dir}/table", f"{state_dir}/log"
     deliveries = split_deliveries(flights, f"{state_dir}/deliveries")
     done = merged_files(spark, log_dir)
-    # The delivery list: one row per file, ordered on the driver.
-    order = [r["source_file"] for r in
-             delivery_order(deliveries).orderBy("first_received", "source_file").collect()]
+    # The delivery list: one row per file with the (year, month) partitions it
+    # touches, ordered on the driver.
+    listing = (deliveries.groupBy("source_file").agg(
+        F.min("received_at").alias("first_received"),
+        F.collect_set(F.struct("year", "month")).alias("months"))
+        .orderBy("first_received", "source_file").collect())
+    order = [r["source_file"] for r in listing]
+    touched = {r["source_file"]: [(m["year"], m["month"]) for m in r["months"]] for r in listing}
     pending = [f for f in order if f not in set(done)]
     if max_files is not None:
         pending = pending[:max_files]
     seq = len(done)
     for name in pending:
         delivered = deliveries.where(F.col("source_file") == name)
-        merge_file(spark, delivered, table_dir, f"{state_dir}/stage-{seq:06d}", table_exists=seq > 0)
+        merge_file(spark, delivered, table_dir, f"{state_dir}/stage-{seq:06d}", table_exists=seq > 0,
+                   months=touched[name])
         spark.createDataFrame([(seq, name)], LOG_SCHEMA).write.mode("append").parquet(log_dir)
         seq += 1
     return spark.read.parquet(table_dir).select(*FLIGHT_KEY, *MERGED_VALUE_COLUMNS)
