@@ -80,11 +80,6 @@ def global_rank(df: DataFrame, order_by: Sequence, rank_col: str = "rank",
             .drop("_id", "_pid", "_pos", "_off"))
 
 
-def rank_rows(df: DataFrame, order_by: Sequence, rank_col: str = "rank") -> DataFrame:
-    """Alias of ``global_rank`` for result tables ranked as a whole."""
-    return global_rank(df, order_by, rank_col)
-
-
 def positions_in_groups(df: DataFrame, group_by: Sequence[str], order_by: Sequence,
                         pos_col: str = "position", num_partitions: int | None = None) -> DataFrame:
     """Number the rows of each group 1..n in the order, without one task per group.

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from skytrack.functions.expressions import build_key
 from skytrack.functions.text import (
@@ -44,9 +43,6 @@ DATE_POSITION = 5
 MIN_FIELDS = 44
 HEADER_FIRST_FIELD = "Year"
 
-# Raw lines read from text files: one string column.
-LINE_SCHEMA = T.StructType([T.StructField("line", T.StringType())])
-
 
 def typed_field(record: Column, name: str) -> Column:
     """A named field of a ``csv_record`` struct, typed."""
