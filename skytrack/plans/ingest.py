@@ -8,13 +8,14 @@ table current file by file, and report on repeated and late deliveries.
 
 from __future__ import annotations
 
+from urllib.parse import quote, unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from skytrack.functions.expressions import month_index
 from skytrack.operators.dedup import earliest_per_key, latest_per_key, record_columns
-from skytrack.session import new_work_dir, path_exists
+from skytrack.session import list_names, new_work_dir, path_exists, write_marker
 from skytrack.sources.flight_lines import (
     TYPED_COLUMNS, classify_lines, good_rows, is_header, quarantine_rows, typed_field, with_record)
 from skytrack.tables import DELIVERY_COLUMNS, FLIGHT_KEY, FLIGHT_LINES, FLIGHTS, read_table
@@ -22,9 +23,6 @@ from skytrack.tables import DELIVERY_COLUMNS, FLIGHT_KEY, FLIGHT_LINES, FLIGHTS,
 # Columns kept per key by the keyed flights table.
 MERGED_VALUE_COLUMNS = ["line_no", "flight_date", "arr_delay", "cancelled", "diverted"]
 
-LOG_SCHEMA = T.StructType([T.StructField("seq", T.IntegerType()),
-                           T.StructField("source_file", T.StringType())])
-
 
 # ---------------------------------------------------------------- parsing and validation
 
@@ -100,12 +98,18 @@ def merge_file(spark: SparkSession, delivered: DataFrame, table_dir: str, stage_
      .parquet(table_dir))
 
 
+def _log_entry(seq: int, name: str) -> str:
+    return f"{seq:06d}-{quote(name, safe='')}"
+
+
 def merged_files(spark: SparkSession, log_dir: str) -> list[str]:
-    """Files already merged, in merge order (empty when no log exists yet)."""
-    if not path_exists(spark, log_dir):
-        return []
-    log = spark.read.schema(LOG_SCHEMA).parquet(log_dir)
-    return [r["source_file"] for r in log.orderBy("seq").collect()]
+    """Files already merged, in merge order (empty when no log exists yet).
+
+    The log is a folder of empty marker files named ``<seq>-<file name>``: one
+    filesystem call per merge, no Spark job.
+    """
+    entries = [n for n in list_names(spark, log_dir) if "-" in n and n[:6].isdigit()]
+    return [unquote(n.split("-", 1)[1]) for n in entries]
 
 
 def split_deliveries(flights: DataFrame, landing_dir: str) -> DataFrame:
@@ -149,7 +153,7 @@ def incremental_merge(flights: DataFrame, state_dir: str, max_files: int | None
         delivered = deliveries.where(F.col("source_file") == name)
         merge_file(spark, delivered, table_dir, f"{state_dir}/stage-{seq:06d}", table_exists=seq > 0,
                    months=touched[name])
-        spark.createDataFrame([(seq, name)], LOG_SCHEMA).write.mode("append").parquet(log_dir)
+        write_marker(spark, f"{log_dir}/{_log_entry(seq, name)}")
         seq += 1
     return spark.read.parquet(table_dir).select(*FLIGHT_KEY, *MERGED_VALUE_COLUMNS)
 

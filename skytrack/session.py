@@ -96,3 +96,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file (a commit marker) on any Hadoop-supported filesystem."""
+    hpath, fs = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder, sorted; empty when the folder does not exist."""
+    hpath, fs = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
