@@ -42,8 +42,8 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, doubling
 
     For networks up to ``dense_limit`` nodes the series is summed by doubling:
     y_2m = y_m + A^m y_m with A^2m = A^m A^m, so 2^doublings terms take
-    ``doublings`` distributed matrix squarings (the tail after 256 terms is below
-    0.85^256). Larger networks use the plain iteration x <- (1-d)/N + d P^T x.
+    ``doublings`` matrix-vector steps and one fewer distributed matrix squarings
+    (the tail after 256 terms is below 0.85^256). Larger networks use the plain iteration x <- (1-d)/N + d P^T x.
     """
     n_nodes = nodes.count()
     if n_nodes == 0:
