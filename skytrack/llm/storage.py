@@ -1,0 +1,15 @@
+"""Intermediate tables in the shared working folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from skytrack.session import new_work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a step's result once and read it back: later steps, and retries after a lost
+    executor, start from the files instead of computing the step again."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
