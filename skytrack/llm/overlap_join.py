@@ -86,7 +86,7 @@ def _inverted_lists(bits: int):
         batch = (TaskContext.get().partitionId() << 32) | seq
         parts = [(cuts[b], cuts[b + 1]) for b in used]
         return _rows(
-            _POSTINGS, pa.array(np.append(used, -1 - batch % (1 << bits)).astype(np.int32)),
+            _POSTINGS, pa.array(np.append(used, -1 - hash((batch >> 32, seq)) % (1 << bits)).astype(np.int32)),
             pa.array(np.full(len(used) + 1, batch)),
             _binary([keys[a:b].astype(np.uint32) for a, b in parts] + [heads]),
             _binary([np.minimum(runs[a:b], 65535).astype(np.uint16) for a, b in parts]
