@@ -41,6 +41,7 @@ from skytrack.tables import read_table
 LENGTH = 100
 GRAM = 32  # bytes under the rolling hash
 GROUP_BYTES = 8 << 20
+TEXT_BYTES = 1 << 20  # dictionary text hashed together
 HOT_TRIGGER = 200_000
 
 _ENTRY = "bucket int, part int, kind int, a binary, b binary, c binary, d binary"
@@ -243,24 +244,34 @@ def _repeats(length: int):
                 found.append(np.stack([part, where[1], where[2], where[2] + length])[:, late])
                 continue
             ids, doc, start, count, inner = where
-            hasher = RangeHasher(np.frombuffer(b"".join(r["c"] for r in rows), np.uint8))
-            ends = np.cumsum(count + length - 1)
-            phrase = hasher(ends - count - length + 1, ends) ^ keys
-            late = _later(phrase, ids, part, doc, start)
+            texts, phrase = [], []
+            for r in rows:
+                n = np.frombuffer(r["b"], np.int64).reshape(5, -1)[3] + length - 1
+                ends = np.cumsum(n)
+                for at, some in _runs(n, TEXT_BYTES):
+                    base = ends[at] - n[at]
+                    hasher = RangeHasher(np.frombuffer(r["c"], np.uint8)[base:ends[some - 1]])
+                    phrase.append(hasher(ends[at:some] - n[at:some] - base, ends[at:some] - base))
+                texts += [(r["c"], e - k, e) for e, k in zip(ends.tolist(), n.tolist())]
+            late = _later(np.concatenate(phrase) ^ keys, ids, part, doc, start)
             found.append(np.stack([part, doc, start, start + count + length - 1])[:, late])
             # Triggers with several distinct phrases: compare their strings one by one.
             lead = np.flatnonzero(~late)
             _, at, several = np.unique(keys[lead], return_inverse=True, return_counts=True)
             lead = lead[(several[at] > 1) | (inner[lead] > 0)]
             for some in _whole_triggers(keys, lead, count):
-                n = count[some]
-                step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                first = np.repeat((ends - count - length + 1)[some], n) + step
-                strings = hasher(first, first + length)
-                i = np.repeat(some, n)
-                again = _later(strings, ids[i], part[i], doc[i], start[i] + step)
+                i = np.repeat(some, count[some])
+                step, strings = [], []
+                for lo, hi in _runs(count[some] + length - 1, TEXT_BYTES):
+                    n = count[some[lo:hi]]
+                    hasher = RangeHasher(np.frombuffer(b"".join([t[x:y] for t, x, y in (texts[j] for j in some[lo:hi])]), np.uint8))
+                    step.append(np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))
+                    first = step[-1] + np.repeat(np.cumsum(n + length - 1) - n - length + 1, n)
+                    strings.append(hasher(first, first + length))
+                step = np.concatenate(step)
+                again = _later(np.concatenate(strings), ids[i], part[i], doc[i], start[i] + step)
                 i, step = i[again], step[again]
-                found.append(np.stack([part[i], doc[i], start[i] + step, start[i] + step + length]))
+                found.append(np.stack(_merged_parts(part[i], doc[i], start[i] + step, start[i] + step + length)))
         if not found:
             return _table([])
         found = np.concatenate(found, axis=1)
@@ -268,8 +279,26 @@ def _repeats(length: int):
     return run
 
 
+def _runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Neighbours with about ``limit`` together, as (from, to)."""
+    total, first = np.cumsum(sizes), 0
+    while first < len(sizes):
+        last = max(first + 1, int(np.searchsorted(total, total[first] - sizes[first] + limit, "right")))
+        yield first, last
+        first = last
+
+
+def _merged_parts(part: np.ndarray, *ranges: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``_merged`` for several document groups at once, to keep only few ranges."""
+    if not len(part):
+        return part, *ranges
+    merged = [(g, _merged(*(r[i] for r in ranges))) for g, i in _split(part)]
+    return (np.concatenate([np.full(len(m[0]), g) for g, m in merged]),
+            *(np.concatenate([m[k] for _, m in merged]) for k in range(3)))
+
+
 def _whole_triggers(keys: np.ndarray, lead: np.ndarray, count: np.ndarray,
-                    limit: int = 2_000_000) -> Iterator[np.ndarray]:
+                    limit: int = 500_000) -> Iterator[np.ndarray]:
     """Phrases by whole triggers, with about ``limit`` strings at a time."""
     lead = lead[np.argsort(keys[lead], kind="stable")]
     total, first = np.cumsum(count[lead]), 0
@@ -329,7 +358,8 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     from pyspark.sql.pandas.types import to_arrow_schema
 
     spark = df.sparkSession
-    bits = max(6, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length())
+    # Several buckets per task, so that a bucket's part of the dictionary stays small in memory.
+    bits = max(6, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2)
     keep = [c for c in df.columns if c != text_col] if keep is None else keep
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     total = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
