@@ -9,16 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One comma-separated field, including the comma that precedes it: a double-quoted
-# field (a doubled quote inside it is one quote character) or a run of non-commas.
-# The line gets a leading comma so every field, the first included, has one.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# A double-quoted run; a doubled quote inside it is one quote character. Possessive
+# quantifiers keep the matcher from using stack per character. A run that is never closed
+# ends before the line's last quote if that one is doubled.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"|"[\s\S]*"(?="[^"]*$)'
+
+# One comma-separated field, quoted or a run of non-commas, including the comma that
+# precedes it. The line gets a leading comma so every field, the first included, has one.
+_CSV_FIELD = f",({_QUOTED}|[^,]*)"
 
 # A decimal number as text: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent. NaN and Infinity are not numbers here.
-# A double-quoted run, doubled quotes included.
-_QUOTED = r'"(?:[^"]|"")*"'
-
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"

@@ -20,66 +20,40 @@ def _matvec(m: DataFrame, y: DataFrame) -> DataFrame:
             .groupBy(F.col("row").alias("node")).agg(F.sum(F.col("v") * F.col("x")).alias("x")))
 
 
-def _matmul(a: DataFrame, b: DataFrame) -> DataFrame:
-    left = a.select(F.col("row"), F.col("col").alias("k"), F.col("v").alias("va"))
-    right = b.select(F.col("row").alias("k"), F.col("col"), F.col("v").alias("vb"))
-    return (left.join(right, "k").groupBy("row", "col")
-            .agg(F.sum(F.col("va") * F.col("vb")).alias("v")))
-
-
-def _add(y1: DataFrame, y2: DataFrame) -> DataFrame:
-    return y1.unionByName(y2).groupBy("node").agg(F.sum("x").alias("x"))
-
-
-def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, doublings: int = 8,
-             dense_limit: int = 1000, tol: float = 1e-12, max_iter: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+             steps_per_round: int = 8) -> DataFrame:
     """PageRank with dangling mass spread uniformly; returns (node, pagerank) summing to 1.
 
     ``edges``: (src, dst, w) with positive weights and src <> dst; ``nodes``: (node).
-    With dangling mass redistributed uniformly, the scores are proportional to
-    x = (1-d)/N * sum_k (d P^T)^k 1, where P drops dangling rows, so x is computed
-    without any global term per step and normalised once at the end.
-
-    For networks up to ``dense_limit`` nodes the series is summed by doubling:
-    y_2m = y_m + A^m y_m with A^2m = A^m A^m, so 2^doublings terms take
-    ``doublings`` matrix-vector steps and one fewer distributed matrix squarings
-    (the tail after 256 terms is below 0.85^256). Larger networks use the plain iteration x <- (1-d)/N + d P^T x.
+    With dangling mass redistributed uniformly, the scores are proportional to the
+    fixed point of x = (1-d)/N + d P^T x, where P drops dangling rows, so no step needs a
+    global term and one division at the end normalises. Steps repeat until a round of them
+    changes the scores by less than ``tol`` in total.
     """
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select(F.col("node"), F.lit(0.0).alias("pagerank")).limit(0)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    # A = d * P^T as (row = dst, col = src, v).
-    a = (edges.join(out_w, "src")
-         .select(F.col("dst").alias("row"), F.col("src").alias("col"),
-                 (F.lit(damping) * F.col("w") / F.col("out_w")).alias("v")))
-    base = (1.0 - damping) / n_nodes
-    ones = nodes.select("node", F.lit(1.0).alias("x"))
-    if n_nodes <= dense_limit:
-        y, am = cut_lineage(ones), cut_lineage(a)
-        for step in range(doublings):
-            y = cut_lineage(_add(y, _matvec(am, y)))
-            if step + 1 < doublings:
-                am = cut_lineage(_matmul(am, am))
-        x = y.select("node", (F.col("x") * base).alias("x"))
-    else:
-        x = cut_lineage(ones.select("node", F.lit(base).alias("x")))
-        for _ in range(max_iter):
-            spread = _matvec(a, x)
-            nxt = (nodes.join(spread, "node", "left")
-                   .select("node", (F.lit(base) + F.coalesce(F.col("x"), F.lit(0.0))).alias("x")))
-            nxt = cut_lineage(nxt)
-            delta = (nxt.join(x.withColumnRenamed("x", "old"), "node")
-                     .agg(F.sum(F.abs(F.col("x") - F.col("old")))).first()[0])
-            x = nxt
-            if delta is not None and delta < tol:
-                break
-    x = nodes.join(x, "node", "left").select("node", F.coalesce("x", F.lit(base)).alias("x"))
-    total = x.agg(F.sum("x")).first()[0]
-    return x.select("node", (F.col("x") / F.lit(total)).alias("pagerank"))
-
-
-def earliest_arrivals(legs: DataFrame, start: str, max_steps: int = 1000) -> DataFrame:
+    # d * P^T as (row = dst, col = src, v), stored once for all steps.
+    a = cut_lineage(edges.join(out_w, "src")
+                    .select(F.col("dst").alias("row"), F.col("src").alias("col"),
+                            (F.lit(damping) * F.col("w") / F.col("out_w")).alias("v")))
+    base = F.lit((1.0 - damping) / n_nodes)
+    start = cut_lineage(nodes.select("node", base.alias("x")))
+    x = start
+    while True:
+        new = x
+        for _ in range(steps_per_round):
+            new = start.unionByName(_matvec(a, new)).groupBy("node").agg(F.sum("x").alias("x"))
+        new = cut_lineage(new)
+        change, total = (new.join(x.withColumnRenamed("x", "old"), "node")
+                         .agg(F.sum(F.abs(F.col("x") - F.col("old"))), F.sum("x")).first())
+        x = new
+        if change < tol:
+            return x.select("node", (F.col("x") / F.lit(total)).alias("pagerank"))
+
+
+def earliest_arrivals(legs: DataFrame, start: str) -> DataFrame:
     """Earliest same-day arrival at every airport reachable from ``start``.
 
     ``legs``: (flight_date, origin, dest, dep_time, arr_time). A chain starts with
@@ -102,7 +76,7 @@ def earliest_arrivals(legs: DataFrame, start: str, max_steps: int = 1000) -> Dat
         .withColumn("n_legs", F.lit(1)))
     frontier = state
     step = 1
-    while step < max_steps:
+    while True:
         step += 1
         reached = (frontier.select("flight_date", F.col("airport").alias("origin"),
                                    F.col("earliest_arrival").alias("ready"))

@@ -7,7 +7,7 @@
   group. Spark inserts a partial WindowGroupLimit before the shuffle, so each
   mapper forwards at most k rows per group and a hot group stays small.
 * ``global_rank`` numbers every row of a total order without gathering them on
-  one task: rows are range-partitioned and sorted, each partition's row count is
+  one task: rows are range-partitioned, sorted and stored, each partition's row count is
   computed, and a partition's offset (a running sum over one row per partition)
   is added to the local position.
 * ``positions_in_groups`` numbers rows inside their groups in a given order with
@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytrack.session import cut_lineage
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
@@ -29,14 +31,16 @@ def _cols(cols: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def _range_partitioned(df: DataFrame, order: list[Column], num_partitions: int | None) -> DataFrame:
-    """Range partitions on the order; without a count, adaptive execution sizes them.
+def _sorted_pieces(df: DataFrame, order: list[Column], num_partitions: int | None) -> DataFrame:
+    """The rows in range partitions on the order, sorted, with partition ``_pid`` and position ``_pos``.
 
-    Coalesced range partitions stay contiguous, so partition order is still key order.
+    The result is stored: rows and per-partition counts must come from the same
+    partitions, and Spark may draw other range borders when it sorts a second time.
     """
-    if num_partitions:
-        return df.repartitionByRange(num_partitions, *order)
-    return df.repartitionByRange(*order)
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+    return cut_lineage(ranged.withColumn("_pid", F.shiftright(F.col("_id"), _LOCAL_BITS))
+                       .withColumn("_pos", F.col("_id").bitwiseAND((1 << _LOCAL_BITS) - 1)).drop("_id"))
 
 
 def top_k(df: DataFrame, order_by: Sequence, k: int, rank_col: str = "rank") -> DataFrame:
@@ -54,22 +58,11 @@ def top_k_per_group(df: DataFrame, group_by: Sequence[str], order_by: Sequence,
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def rank_within(df: DataFrame, group_by: Sequence[str], order_by: Sequence,
-                rank_col: str = "rank", method: str = "row_number") -> DataFrame:
-    """Position of every row inside its group: row_number, or rank (ties share)."""
-    w = Window.partitionBy(*group_by).orderBy(*_cols(order_by))
-    fn = F.row_number() if method == "row_number" else F.rank()
-    return df.withColumn(rank_col, fn.over(w).cast("int"))
-
-
 def global_rank(df: DataFrame, order_by: Sequence, rank_col: str = "rank",
                 num_partitions: int | None = None) -> DataFrame:
     """Number all rows 1..n in a total order, distributed over range partitions."""
     order = _cols(order_by)
-    ranged = (_range_partitioned(df, order, num_partitions).sortWithinPartitions(*order)
-              .withColumn("_id", F.monotonically_increasing_id()))
-    ranged = (ranged.withColumn("_pid", F.shiftright(F.col("_id"), _LOCAL_BITS))
-              .withColumn("_pos", F.col("_id").bitwiseAND((1 << _LOCAL_BITS) - 1)))
+    ranged = _sorted_pieces(df, order, num_partitions)
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the running sum is over at most n rows.
     offsets = sizes.withColumn(
@@ -77,7 +70,7 @@ def global_rank(df: DataFrame, order_by: Sequence, rank_col: str = "rank",
             Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     return (ranged.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
             .withColumn(rank_col, (F.col("_off") + F.col("_pos") + 1).cast("int"))
-            .drop("_id", "_pid", "_pos", "_off"))
+            .drop("_pid", "_pos", "_off"))
 
 
 def positions_in_groups(df: DataFrame, group_by: Sequence[str], order_by: Sequence,
@@ -91,10 +84,7 @@ def positions_in_groups(df: DataFrame, group_by: Sequence[str], order_by: Sequen
     """
     groups = [F.col(g) for g in group_by]
     order = [*groups, *_cols(order_by)]
-    ranged = (_range_partitioned(df, order, num_partitions).sortWithinPartitions(*order)
-              .withColumn("_id", F.monotonically_increasing_id()))
-    ranged = (ranged.withColumn("_pid", F.shiftright(F.col("_id"), _LOCAL_BITS))
-              .withColumn("_pos", F.col("_id").bitwiseAND((1 << _LOCAL_BITS) - 1)))
+    ranged = _sorted_pieces(df, order, num_partitions)
     pieces = ranged.groupBy("_pid", *group_by).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_start"))
     w = (Window.partitionBy(*group_by).orderBy("_pid")
@@ -109,7 +99,7 @@ def positions_in_groups(df: DataFrame, group_by: Sequence[str], order_by: Sequen
     joined = ranged.join(p, cond).drop("_p_pid", *[f"_p_{i}" for i in range(len(group_by))])
     return (joined.withColumn(pos_col, (F.col("_off") + F.col("_pos") - F.col("_start") + 1)
                               .cast("bigint"))
-            .drop("_id", "_pid", "_pos", "_start", "_off"))
+            .drop("_pid", "_pos", "_start", "_off"))
 
 
 def next_in_group(df: DataFrame, group_by: Sequence[str], order_by: Sequence,

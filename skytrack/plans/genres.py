@@ -10,8 +10,6 @@ Genres compare as exact text ('Rock', 'rock' and 'Rock ' are three genres);
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,18 +77,17 @@ def top_genres_since_2000(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The inputs are declared as external tables over their files (dropping them
     keeps the files); the result table is replaced and the result inserted into it.
+    Table names are the same in every run, so a later run leaves one result table.
     """
-    work = new_work_dir(spark, "top-genres-since-2000")
-    prefix = "st_" + re.sub(r"[^0-9a-z]", "", work.rsplit("-", 1)[-1])
-    names = catalog.declare_inputs(spark, prefix, {
+    names = catalog.declare_inputs(spark, "music", {
         PLAYS: (table_path(tables_dir, PLAYS), PLAYS_SCHEMA),
         TRACKS: (table_path(tables_dir, TRACKS), TRACKS_SCHEMA),
         ARTIST_TAGS: (table_path(tables_dir, ARTIST_TAGS), ARTIST_TAGS_SCHEMA),
     })
     result = top_genres(spark.table(names[PLAYS]), spark.table(names[TRACKS]),
                         spark.table(names[ARTIST_TAGS]), 2000, None, 10)
-    table = f"{prefix}_top_genres"
-    catalog.replace_table(spark, table, TOP_SCHEMA, f"{work}/result")
+    table = "top_genres_since_2000"
+    catalog.replace_table(spark, table, TOP_SCHEMA, new_work_dir(spark, "top-genres-since-2000"))
     catalog.insert_select(result.select("rank", "genre", "listen_count"), table, overwrite=True)
     return spark.table(table)
 

@@ -108,9 +108,12 @@ def monthly_delay_pattern_report_job(spark: SparkSession, tables_dir: str) -> Da
     return write_report(report_lines(pattern), new_work_dir(spark, "monthly-report"))
 
 
-def keyed_flight_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load raw lines into a fresh keyed table and return its (row_key, line_no, fields)."""
-    target = new_work_dir(spark, "keyed-flights")
+def keyed_flight_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Load raw lines into the keyed table at ``target`` and return its (row_key, line_no, fields).
+
+    An earlier table there is replaced. Without a target the table gets a new folder.
+    """
+    target = target or new_work_dir(spark, "keyed-flights")
     load_keyed_table(read_table(spark, tables_dir, FLIGHT_LINES), target)
     return spark.read.parquet(target).select("row_key", "line_no", "fields")
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skytrack.operators.ranking import (
@@ -51,3 +54,31 @@ def test_top_k_and_per_group(spark):
     per = top_k_per_group(df, ["g"], [F.desc("v"), F.asc("id")], 2).collect()
     hot = sorted((r for r in rows if r[0] == "hot"), key=lambda r: (-r[1], r[2]))[:2]
     assert sorted((r.rank, r.id) for r in per if r.g == "hot") == [(1, hot[0][2]), (2, hot[1][2])]
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_ranks_of_a_wide_table_are_gapless(spark, adaptive):
+    """Columns outside the sort key must not change which rows are numbered."""
+    flights = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "flights.parquet"))
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        got = global_rank(flights, ["line_no"]).agg(
+            F.count("*"), F.countDistinct("rank"), F.min("rank"), F.max("rank")).first()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    n = flights.count()
+    assert tuple(got) == (n, n, 1, n)
+
+
+def test_next_in_group_equals_lead_on_a_larger_table(spark):
+    flights = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "flights.parquet"))
+    copies = spark.range(10).withColumnRenamed("id", "copy")
+    legs = flights.where("tail_num is not null").crossJoin(copies).select(
+        F.concat("tail_num", F.lit("-"), "copy").alias("tail"), "flight_date", "dep_time",
+        (F.col("line_no") * 10 + F.col("copy")).alias("line"), "origin", "dest_city")
+    got = next_in_group(legs, ["tail"], ["dep_time", "line"], ["line"]).select("line", "next_line")
+    order = Window.partitionBy("tail").orderBy("dep_time", "line")
+    expected = legs.select("line", F.lead("line").over(order).alias("next_line")).where("next_line is not null")
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).isEmpty()

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from skytrack.functions.text import (
-    csv_fields, digits_year, field_at, parse_double, parse_int, parse_iso_date)
+    csv_field_count, csv_fields, digits_year, field_at, parse_double, parse_int, parse_iso_date)
 from skytrack.sources import delimited
 from skytrack.sources.flight_lines import classify_lines, parse_lines
 from skytrack.tables import TRACKS_SCHEMA
@@ -81,3 +81,12 @@ def test_tsv_keeps_a_leading_quote(spark, tmp_path):
     delimited.write_delimited(df, path)
     back = delimited.read_delimited(spark, path, TRACKS_SCHEMA).first()
     assert back.title == '"Open quote' and back.year == "2004" and back.artist_mbid is None
+
+
+def test_very_long_quoted_fields(spark):
+    """Made-up lines: long fields, many doubled quotes and a quote that is never closed."""
+    long, doubled = "x" * 100_000, '""' * 50_000
+    got = _split(spark, [f'a,"{long}",b', f'a,"{doubled}",b', f'a,"{long},b'])
+    assert got == [["a", long, "b"], ["a", '"' * 50_000, "b"], ["a", '"' + long, "b"]]
+    count = spark.createDataFrame([(f'a,"{long},",b',)], "line string").select(csv_field_count("line")).first()[0]
+    assert count == 3
