@@ -15,7 +15,7 @@ import pyarrow as pa
 
 SEPARATORS = b" \t\n\x0b\x0c\r"
 SHINGLE = 5
-CHUNK_BYTES = 2 << 20  # texts hashed together; bounds the temporary arrays
+CHUNK_BYTES = 1 << 20  # texts hashed together; bounds the temporary arrays
 
 _IS_SEP = np.zeros(256, bool)
 _IS_SEP[list(SEPARATORS)] = True
