@@ -135,7 +135,7 @@ class Words:
         n = len(words)
         runs = np.full(n, size, np.uint64)
         runs *= _STEPS[-1]
-        for j in range(size):
+        for j in range(min(size, n)):
             runs[:n - j] += words[j:] * _STEPS[j]
         left = np.repeat(self.first[1:], counts) - np.arange(n)  # words from here to the text's end
         valid = left >= size
