@@ -277,3 +277,31 @@ def two_leg_delay_join_first_first_leg(spark: SparkSession, tables_dir: str) ->
     parsed = _parsed_lines(spark, tables_dir)
     result = two_leg_mean_delay(parsed, window_on="first_leg")
     return write_mean_result(result, new_work_dir(spark, "two-leg-join-first-first"))
+
+
+def connection_reliability(flights: DataFrame, origin: str = ORIGIN, dest: str = DEST,
+                           start=WINDOW[0], end=WINDOW[1], limit: float = 30) -> DataFrame:
+    """Per pair of carriers: connections, and the share with less than ``limit`` minutes of total delay.
+
+    Legs that agree in everything the result depends on are counted before the join.
+    """
+    legs = filters.completed_legs(flights, start, end).where(
+        F.col("carrier").isNotNull() & F.col("arr_delay").isNotNull() & F.col("flight_date").isNotNull())
+    first = (filters.first_legs(legs, origin, dest)
+             .groupBy("flight_date", F.col("dest").alias("hub"), "arr_time",
+                      F.col("carrier").alias("first_carrier"), F.col("arr_delay").alias("first_delay"))
+             .agg(F.count("*").alias("first_n")))
+    second = (filters.second_legs(legs, origin, dest)
+              .groupBy("flight_date", F.col("origin").alias("hub"), "dep_time",
+                       F.col("carrier").alias("second_carrier"), F.col("arr_delay").alias("second_delay"))
+              .agg(F.count("*").alias("second_n")))
+    pairs = first.join(second, ["flight_date", "hub"]).where("dep_time > arr_time")
+    n = F.col("first_n") * F.col("second_n")
+    reliable = F.col("first_delay") + F.col("second_delay") < limit
+    return (pairs.groupBy("first_carrier", "second_carrier")
+            .agg(F.sum(n).alias("n_pairs"), F.sum(F.when(reliable, n).otherwise(0)).alias("n_reliable"))
+            .withColumn("reliable_share", F.col("n_reliable") / F.col("n_pairs")))
+
+
+def carrier_connection_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return connection_reliability(read_table(spark, tables_dir, FLIGHTS))
