@@ -14,22 +14,23 @@ Two strategies:
 * ``connection_summary`` and friends only need counts and delay sums. Each side is
   first aggregated per (date, hub, clock time); clock times and airports are fixed
   domains, so both sides shrink to a size independent of the data volume before
-  the shuffle, and the inequality join runs on those summaries. Pair counts and
-  delay totals are rebuilt exactly from the per-side counts and sums:
-  for n1 first legs (nn1 with a delay summing s1) and n2 second legs (nn2, s2),
-  pairs = n1*n2, pairs with both delays = nn1*nn2 and their total delay
-  = s1*nn2 + s2*nn1.
+  the shuffle. A running sum over time per (date, hub) then gives every arrival the
+  totals of all later departures in one pass. Pair counts and delay totals are
+  rebuilt exactly from the per-side counts and sums: for n1 first legs (nn1 with a
+  delay summing s1) and n2 second legs (nn2, s2), pairs = n1*n2, pairs with both
+  delays = nn1*nn2 and their total delay = s1*nn2 + s2*nn1.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrack.functions.expressions import clock_gap_minutes
 
+
 def connection_pairs(first: DataFrame, second: DataFrame) -> DataFrame:
     """Every (first, second) connection with its total arrival delay.
 
@@ -54,58 +55,72 @@ def connection_pairs(first: DataFrame, second: DataFrame) -> DataFrame:
         (F.col("f_delay") + F.col("s_delay")).alias("total_delay"), "year", "month")
 
 
-def _leg_summary(legs: DataFrame, prefix: str, hub_col: str, time_col: str,
-                 keys: Mapping[str, Column]) -> DataFrame:
-    """Per (date, hub, clock time, keys): rows, rows with a delay, delay sum."""
+def _leg_summary(legs: DataFrame, hub_col: str, time_col: str,
+                 keys: Mapping[str, Column] | None = None) -> DataFrame:
+    """Per (date, hub, clock time t, keys): rows n, rows with a delay nn, delay sum s."""
     grouped = legs.where(F.col(time_col).isNotNull() & F.col("flight_date").isNotNull()
                          & F.col(hub_col).isNotNull())
-    key_cols = [F.col("flight_date").alias(f"{prefix}_date"),
-                F.col(hub_col).alias(f"{prefix}_hub"),
-                F.col(time_col).alias(f"{prefix}_t")]
-    key_cols += [expr.alias(name) for name, expr in keys.items()]
-    return grouped.groupBy(*key_cols).agg(
-        F.count(F.lit(1)).alias(f"{prefix}_n"),
-        F.count("arr_delay").alias(f"{prefix}_nn"),
-        F.coalesce(F.sum("arr_delay"), F.lit(0.0)).alias(f"{prefix}_s"))
+    return grouped.groupBy(
+        F.col("flight_date").alias("date"), F.col(hub_col).alias("hub"), F.col(time_col).alias("t"),
+        *[expr.alias(name) for name, expr in (keys or {}).items()]).agg(
+        F.count(F.lit(1)).alias("n"), F.count("arr_delay").alias("nn"),
+        F.coalesce(F.sum("arr_delay"), F.lit(0.0)).alias("s"))
+
+
+def _with_partners(legs: DataFrame, others: DataFrame, later: bool = True,
+                   keys: Sequence[str] = ()) -> DataFrame:
+    """Add other_n, other_nn, other_s: totals of ``others`` strictly later (or earlier) than each leg.
+
+    Both sides share date, hub, t and ``keys``. Legs without a partner go. Per (date, hub,
+    keys) one running sum over time passes each summary once.
+    """
+    partners = others.select("date", "hub", "t", *keys, F.col("n").alias("_n"), F.col("nn").alias("_nn"),
+                             F.col("s").alias("_s"), F.lit(False).alias("_leg"))
+    marked = legs.withColumn("_leg", F.lit(True)).unionByName(partners, allowMissingColumns=True)
+    # Legs come before partners of the same time, whose sums therefore miss them.
+    w = (Window.partitionBy("date", "hub", *keys)
+         .orderBy(F.desc("t") if later else F.asc("t"), F.desc("_leg"))
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (marked.select(*legs.columns, "_leg",
+                          *[F.sum(f"_{c}").over(w).alias(f"other_{c}") for c in ("n", "nn", "s")])
+            .where(F.col("_leg") & (F.col("other_n") > 0)).drop("_leg"))
 
 
-def combine_stats(n1, nn1, s1, n2, nn2, s2) -> tuple[Column, Column, Column]:
-    """Pair count, pairs with both delays, and their delay total for two groups."""
-    return n1 * n2, nn1 * nn2, s1 * nn2 + s2 * nn1
+def _pair_stats() -> tuple[Column, Column, Column]:
+    """Pair count, pairs with both delays, and their delay total of a leg group and its partners."""
+    return (F.col("n") * F.col("other_n"), F.col("nn") * F.col("other_nn"),
+            F.col("s") * F.col("other_nn") + F.col("other_s") * F.col("nn"))
 
 
 def pair_totals(first: DataFrame, second: DataFrame,
                 first_keys: Mapping[str, Column] | None = None,
                 second_keys: Mapping[str, Column] | None = None,
-                extra_condition: Callable[[DataFrame, DataFrame], Column] | None = None,
+                condition: Column | str | None = None,
                 group_by: list[str] | None = None) -> DataFrame:
     """Pair counts and delay totals of connections, grouped by the given keys.
 
     ``first_keys`` / ``second_keys`` are extra grouping columns taken from each
     side (name -> expression over that side's legs); ``group_by`` chooses which of
-    them (or ``hub``) the result is grouped by, default all keys. The condition
-    ``extra_condition(f, s)`` adds a pair test over those key columns. Returns the
-    group columns and n_pairs (all pairs), n_both (pairs where both legs have a
-    delay) and total (their summed total delay).
+    them (or ``hub``) the result is grouped by, default all keys. ``condition`` is a
+    pair test over those columns and ``hub``. Returns the group columns and n_pairs
+    (all pairs), n_both (pairs where both legs have a delay) and total (their summed
+    total delay).
     """
-    first_keys = dict(first_keys or {})
-    second_keys = dict(second_keys or {})
-    f = _leg_summary(first, "f", "dest", "arr_time", first_keys)
-    s = _leg_summary(second, "s", "origin", "dep_time", second_keys)
-    cond = (f.f_date == s.s_date) & (f.f_hub == s.s_hub) & (s.s_t > f.f_t)
-    if extra_condition is not None:
-        cond = cond & extra_condition(f, s)
-    pairs, both, total = combine_stats(F.col("f_n"), F.col("f_nn"), F.col("f_s"),
-                                       F.col("s_n"), F.col("s_nn"), F.col("s_s"))
-    joined = f.join(s, cond, "inner").select(
-        *[F.col(k) for k in list(first_keys) + list(second_keys)],
-        F.col("f_hub").alias("hub"),
-        pairs.alias("_pairs"), both.alias("_both"), total.alias("_total"))
-    keys = group_by if group_by is not None else list(first_keys) + list(second_keys)
-    return joined.groupBy(*keys).agg(
-        F.sum("_pairs").cast("bigint").alias("n_pairs"),
-        F.sum("_both").cast("bigint").alias("n_both"),
-        F.sum("_total").alias("total"))
+    f = _leg_summary(first, "dest", "arr_time", first_keys)
+    s = _leg_summary(second, "origin", "dep_time", second_keys)
+    if second_keys:
+        # Later departures per arrival time and second key, looked up by every first leg group.
+        ends = s.select("date", "hub", *second_keys).distinct()
+        times = f.select("date", "hub", "t").distinct().join(ends, ["date", "hub"])
+        pairs = f.join(_with_partners(times, s, keys=list(second_keys)), ["date", "hub", "t"])
+    else:
+        pairs = _with_partners(f, s)
+    if condition is not None:
+        pairs = pairs.where(condition)
+    keys = group_by if group_by is not None else [*(first_keys or {}), *(second_keys or {})]
+    n, both, total = _pair_stats()
+    return pairs.groupBy(*keys).agg(F.sum(n).cast("bigint").alias("n_pairs"),
+                                    F.sum(both).cast("bigint").alias("n_both"), F.sum(total).alias("total"))
 
 
 def mean_of_totals(totals: DataFrame, keys: list[str]) -> DataFrame:
@@ -123,11 +138,11 @@ def mean_of_totals(totals: DataFrame, keys: list[str]) -> DataFrame:
 def connection_summary(first: DataFrame, second: DataFrame,
                        first_keys: Mapping[str, Column] | None = None,
                        second_keys: Mapping[str, Column] | None = None,
-                       extra_condition: Callable[[DataFrame, DataFrame], Column] | None = None,
+                       condition: Column | str | None = None,
                        group_by: list[str] | None = None) -> DataFrame:
     """n_pairs and avg_total_delay of connections grouped by the keys (see pair_totals)."""
     keys = group_by if group_by is not None else (list(first_keys or {}) + list(second_keys or {}))
-    totals = pair_totals(first, second, first_keys, second_keys, extra_condition, keys)
+    totals = pair_totals(first, second, first_keys, second_keys, condition, keys)
     return mean_of_totals(totals, keys)
 
 
@@ -177,28 +192,17 @@ def best_onward_connection(first: DataFrame, second: DataFrame) -> DataFrame:
 def three_leg_summary(first: DataFrame, middle: DataFrame, third: DataFrame) -> DataFrame:
     """n_trips and avg_total_delay of first -> middle -> third same-day chains.
 
-    The first and middle legs are summarised per (date, airport, time), joined,
-    and the result re-summarised per (date, middle dest, middle arrival) before the
-    join with the third legs, so no join sees more rows than the time domain allows.
+    Middle legs, summarised per departure and arrival, get the totals of the first legs that
+    landed before them. Re-summarised per arrival, those two-leg chains get the totals of the
+    third legs that leave later. Each step is one running sum over time.
     """
-    f = _leg_summary(first, "f", "dest", "arr_time", {})
-    m = (middle.where(F.col("dep_time").isNotNull() & F.col("arr_time").isNotNull()
-                      & F.col("flight_date").isNotNull())
-         .groupBy(F.col("flight_date").alias("m_date"), F.col("origin").alias("m_hub"),
-                  F.col("dep_time").alias("m_dep"), F.col("dest").alias("m_dest"),
-                  F.col("arr_time").alias("m_arr"))
-         .agg(F.count(F.lit(1)).alias("m_n"), F.count("arr_delay").alias("m_nn"),
-              F.coalesce(F.sum("arr_delay"), F.lit(0.0)).alias("m_s")))
-    n12, nn12, s12 = combine_stats(F.col("f_n"), F.col("f_nn"), F.col("f_s"),
-                                   F.col("m_n"), F.col("m_nn"), F.col("m_s"))
-    two = (f.join(m, (f.f_date == m.m_date) & (f.f_hub == m.m_hub) & (m.m_dep > f.f_t))
-           .groupBy(F.col("m_date").alias("a_date"), F.col("m_dest").alias("a_hub"),
-                    F.col("m_arr").alias("a_t"))
-           .agg(F.sum(n12).alias("a_n"), F.sum(nn12).alias("a_nn"), F.sum(s12).alias("a_s")))
-    t = _leg_summary(third, "s", "origin", "dep_time", {})
-    n, nn, tot = combine_stats(F.col("a_n"), F.col("a_nn"), F.col("a_s"),
-                               F.col("s_n"), F.col("s_nn"), F.col("s_s"))
-    return (two.join(t, (two.a_date == t.s_date) & (two.a_hub == t.s_hub) & (t.s_t > two.a_t))
+    middles = _leg_summary(middle.where(F.col("arr_time").isNotNull()), "origin", "dep_time",
+                           {"next_hub": F.col("dest"), "next_t": F.col("arr_time")})
+    n, both, total = _pair_stats()
+    chains = (_with_partners(middles, _leg_summary(first, "dest", "arr_time"), later=False)
+              .groupBy("date", F.col("next_hub").alias("hub"), F.col("next_t").alias("t"))
+              .agg(F.sum(n).alias("n"), F.sum(both).alias("nn"), F.sum(total).alias("s")))
+    return (_with_partners(chains, _leg_summary(third, "origin", "dep_time"))
             .agg(F.sum(n).cast("bigint").alias("n_trips"),
-                 F.try_divide(F.sum(tot), F.sum(nn).cast("double")).alias("avg_total_delay"))
+                 F.try_divide(F.sum(total), F.sum(both).cast("double")).alias("avg_total_delay"))
             .where(F.col("n_trips") > 0))

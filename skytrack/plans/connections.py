@@ -5,7 +5,7 @@ delay of same-day ORD -> X -> JFK connections? Variants list the pairs, group th
 by month, hub or route, pick the best onward leg, or run the whole job from raw
 comma-separated lines with staged text in between.
 
-Analyses that only need counts and means use the summarised join of
+Analyses that only need counts and means use the running sums of
 ``skytrack.operators.connections``; only the listing analyses join legs row by row.
 """
 
@@ -15,11 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skytrack.functions.expressions import month_index
 from skytrack.operators import filters
 from skytrack.operators.connections import (
-    best_onward_connection, connection_pairs, connection_summary, mean_of_totals, pair_totals,
-    three_leg_summary)
+    best_onward_connection, connection_pairs, connection_summary, three_leg_summary)
 from skytrack.operators.ranking import global_rank
 from skytrack.session import new_work_dir
 from skytrack.sources import delimited
@@ -33,6 +31,9 @@ ORIGIN, DEST = filters.DEFAULT_ORIGIN, filters.DEFAULT_DEST
 LINE_FIELDS = ["year", "month", "flight_date", "origin", "dest", "dep_time", "arr_time",
                "arr_delay", "cancelled", "diverted"]
 
+# Origin, connecting airport and destination of a two-leg trip all differ.
+DISTINCT_AIRPORTS = "origin <> dest AND hub <> dest AND hub <> origin"
+
 MEAN_SCHEMA = T.StructType([
     T.StructField("avg_total_delay", T.DoubleType()),
     T.StructField("n_pairs", T.LongType()),
@@ -44,10 +45,6 @@ PAIR_TEXT_SCHEMA = T.StructType([
 ])
 
 
-def _window_lo_hi(start, end) -> tuple[int, int]:
-    return start[0] * 12 + start[1], end[0] * 12 + end[1]
-
-
 # ---------------------------------------------------------------- DataFrame level
 
 def two_leg_pairs(flights: DataFrame, origin: str = ORIGIN, dest: str = DEST,
@@ -62,28 +59,17 @@ def two_leg_mean_delay(flights: DataFrame, origin: str = ORIGIN, dest: str = DES
                        start=WINDOW[0], end=WINDOW[1], window_on: str = "inputs") -> DataFrame:
     """One row (avg_total_delay, n_pairs), or none when no pair exists.
 
-    ``window_on`` says where the month window applies: ``inputs`` filters both leg
-    sets before the join; ``both_legs`` and ``first_leg`` join all completed legs
-    and test the window on each joined pair's year and month afterwards (Catalyst
-    still pushes that test below the join). Both legs of a pair share a date, so
-    the three agree whenever year and month match the date.
+    ``window_on`` says which legs the month window tests: ``both_legs`` (also called
+    ``inputs``) or only the ``first_leg``. A test of one leg's own month gives the same
+    pairs before and after pairing, so it is applied before. Both legs of a pair share a
+    date, so the forms agree whenever year and month match the date.
     """
-    if window_on == "inputs":
-        legs = filters.completed_legs(flights, start, end)
-        return connection_summary(filters.first_legs(legs, origin, dest),
-                                  filters.second_legs(legs, origin, dest))
-    if window_on not in ("both_legs", "first_leg"):
+    if window_on not in ("inputs", "both_legs", "first_leg"):
         raise ValueError(f"window_on must be inputs, both_legs or first_leg, not {window_on!r}")
-    legs = filters.completed_legs(flights, window=False)
-    lo, hi = _window_lo_hi(start, end)
-    f_keys = {"f_month_index": month_index()}
-    s_keys = {"s_month_index": month_index()} if window_on == "both_legs" else {}
-    totals = pair_totals(filters.first_legs(legs, origin, dest),
-                         filters.second_legs(legs, origin, dest), f_keys, s_keys)
-    in_window = F.col("f_month_index").between(lo, hi)
-    if window_on == "both_legs":
-        in_window = in_window & F.col("s_month_index").between(lo, hi)
-    return mean_of_totals(totals.where(in_window), []).select("avg_total_delay", "n_pairs")
+    inside = filters.completed_legs(flights, start, end)
+    onward = filters.completed_legs(flights, window=False) if window_on == "first_leg" else inside
+    return connection_summary(filters.first_legs(inside, origin, dest),
+                              filters.second_legs(onward, origin, dest)).select("avg_total_delay", "n_pairs")
 
 
 def two_leg_mean_by_month(flights: DataFrame, origin: str = ORIGIN, dest: str = DEST,
@@ -110,29 +96,21 @@ def all_routes_mean_delay(flights: DataFrame, start=WINDOW[0], end=WINDOW[1]) ->
     """Two-leg connection count and mean delay for every (origin A, dest B), A <> B.
 
     A leg A -> X joins X -> B with X <> A and X <> B; the per-(date, airport, time,
-    endpoint) summaries keep the join independent of the data volume.
+    endpoint) summaries keep the work independent of the data volume.
     """
     legs = filters.completed_legs(flights, start, end)
-
-    def distinct_ends(f, s):
-        return (f.origin != s.dest) & (f.f_hub != s.dest) & (s.s_hub != f.origin)
-
     return connection_summary(
         legs, legs, first_keys={"origin": F.col("origin")}, second_keys={"dest": F.col("dest")},
-        extra_condition=distinct_ends).select("origin", "dest", "n_pairs", "avg_total_delay")
+        condition=DISTINCT_AIRPORTS).select("origin", "dest", "n_pairs", "avg_total_delay")
 
 
 def all_routes_by_month(flights: DataFrame, start=WINDOW[0], end=WINDOW[1]) -> DataFrame:
     """As ``all_routes_mean_delay``, per first-leg (year, month) as well."""
     legs = filters.completed_legs(flights, start, end)
-
-    def distinct_ends(f, s):
-        return (f.origin != s.dest) & (f.f_hub != s.dest) & (s.s_hub != f.origin)
-
     return connection_summary(
         legs, legs,
         first_keys={"origin": F.col("origin"), "year": F.col("year"), "month": F.col("month")},
-        second_keys={"dest": F.col("dest")}, extra_condition=distinct_ends,
+        second_keys={"dest": F.col("dest")}, condition=DISTINCT_AIRPORTS,
     ).select("origin", "dest", "year", "month", "n_pairs", "avg_total_delay")
 
 
