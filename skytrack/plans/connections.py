@@ -145,7 +145,8 @@ def write_mean_result(result: DataFrame, out_dir: str) -> DataFrame:
     return delimited.read_delimited(result.sparkSession, out_dir, MEAN_SCHEMA)
 
 
-def two_leg_csv_job(lines: DataFrame, stage_dir: str, out_dir: str) -> DataFrame:
+def two_leg_csv_job(lines: DataFrame, stage_dir: str, out_dir: str, origin: str = ORIGIN, dest: str = DEST,
+                    start=WINDOW[0], end=WINDOW[1]) -> DataFrame:
     """The two-step job: stage the pairs as text, then average what was staged.
 
     Step one writes each pair's flight_date and total_delay as tab-separated text.
@@ -154,7 +155,7 @@ def two_leg_csv_job(lines: DataFrame, stage_dir: str, out_dir: str) -> DataFrame
     in step one raises before step two starts.
     """
     spark = lines.sparkSession
-    pairs = two_leg_pairs(parse_lines(lines, LINE_FIELDS, keep=("line_no",)))
+    pairs = two_leg_pairs(parse_lines(lines, LINE_FIELDS, keep=("line_no",)), origin, dest, start, end)
     delimited.write_delimited(pairs.select("flight_date", "total_delay"), stage_dir)
     staged = delimited.read_delimited(spark, stage_dir, PAIR_TEXT_SCHEMA)
     mean = (staged.agg(F.avg("total_delay").alias("avg_total_delay"),
@@ -171,19 +172,21 @@ def two_leg_csv_job(lines: DataFrame, stage_dir: str, out_dir: str) -> DataFrame
                       parts[1].try_cast("bigint").alias("n_pairs"))
 
 
-def filter_first_two_leg(lines: DataFrame) -> DataFrame:
+def filter_first_two_leg(lines: DataFrame, origin: str = ORIGIN, dest: str = DEST,
+                         start=WINDOW[0], end=WINDOW[1]) -> DataFrame:
     """Two loads of the lines, each filtered to its leg set before the join."""
     first_src = parse_lines(lines, LINE_FIELDS, keep=("line_no",))
     second_src = parse_lines(lines, LINE_FIELDS, keep=("line_no",))
-    first = filters.first_legs(filters.completed_legs(first_src))
-    second = filters.second_legs(filters.completed_legs(second_src))
+    first = filters.first_legs(filters.completed_legs(first_src, start, end), origin, dest)
+    second = filters.second_legs(filters.completed_legs(second_src, start, end), origin, dest)
     return connection_summary(first, second)
 
 
-def filter_first_single_scan_two_leg(lines: DataFrame) -> DataFrame:
+def filter_first_single_scan_two_leg(lines: DataFrame, origin: str = ORIGIN, dest: str = DEST,
+                                     start=WINDOW[0], end=WINDOW[1]) -> DataFrame:
     """One parse of the lines feeds both leg sets, split before the join."""
-    legs = filters.completed_legs(parse_lines(lines, LINE_FIELDS, keep=("line_no",)))
-    return connection_summary(filters.first_legs(legs), filters.second_legs(legs))
+    legs = filters.completed_legs(parse_lines(lines, LINE_FIELDS, keep=("line_no",)), start, end)
+    return connection_summary(filters.first_legs(legs, origin, dest), filters.second_legs(legs, origin, dest))
 
 
 # ---------------------------------------------------------------- (spark, tables_dir) jobs

@@ -81,15 +81,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str | None:
-    """The filesystem path for a ``file:`` or scheme-less URI, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-supported filesystem."""
     jvm = spark.sparkContext._jvm
@@ -116,3 +107,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder into a (possibly new) parent folder, complete at once."""
+    hpath, fs = _fs(spark, source)
+    to, _ = _fs(spark, target)
+    fs.mkdirs(to.getParent())
+    if not fs.rename(hpath, to):
+        raise OSError(f"cannot move {source} to {target}")

@@ -71,11 +71,6 @@ def with_record(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return exploded.select(*[F.col(c) for c in lines.columns], F.struct(*cols).alias("rec"))
 
 
-def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``fields``: every unquoted field of each line, however many there are."""
-    return lines.withColumn("fields", csv_fields(F.col(line_col)))
-
-
 def parse_lines(lines: DataFrame, columns=None, keep=("line_no", "source_file")) -> DataFrame:
     """Typed rows of the chosen fields, one per line (header and blank lines give nulls).
 
@@ -144,6 +139,11 @@ def keyed_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines from text files, with the file as source_file."""
-    return (spark.read.text(path).withColumnRenamed("value", "line")
-            .withColumn("source_file", F.col("_metadata.file_name")))
+    """Raw lines from text files, with the delivery columns of the lines table.
+
+    ``received_at`` is when the file was last written. ``line_no`` is unique and rises with the
+    position inside a file, so of two equal keys in one file the later line is the newer.
+    """
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_no"), F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("received_at"), F.col("value").alias("line"))
