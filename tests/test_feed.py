@@ -55,3 +55,24 @@ def test_lines_from_text_files_parse_like_the_table(spark, tmp_path):
     from_files = parse_lines(read_line_files(spark, folder), keep=())
     from_table = parse_lines(lines, keep=())
     assert _rows(from_files) == _rows(from_table)
+
+
+def test_jobs_run_from_text_files(spark, tmp_path):
+    from skytrack.plans.connections import filter_first_single_scan_two_leg, two_leg_csv_job
+    from skytrack.sources.flight_lines import read_line_files
+    from skytrack.sources.keyed import load_keyed_table
+    from skytrack.tables import FLIGHT_LINES
+    lines = read_table(spark, tables("sf0.01"), FLIGHT_LINES)
+    folder = str(tmp_path / "csv")
+    # One file, in delivery order, so that its later lines are the newer ones.
+    lines.coalesce(1).sortWithinPartitions("received_at", "line_no").select("line").write.text(folder)
+    files = read_line_files(spark, folder)
+    route = {"origin": "ORD", "dest": "JFK", "start": (2007, 1), "end": (2008, 12)}
+    staged = two_leg_csv_job(files, str(tmp_path / "pairs"), str(tmp_path / "mean"), **route).first()
+    direct = filter_first_single_scan_two_leg(lines, **route).first()
+    assert staged is not None and staged.n_pairs == direct.n_pairs
+    assert abs(staged.avg_total_delay - direct.avg_total_delay) < 1e-9
+    load_keyed_table(files, str(tmp_path / "from-files"))
+    load_keyed_table(lines, str(tmp_path / "from-table"))
+    assert _rows(spark.read.parquet(str(tmp_path / "from-files")).select("row_key", "fields")) == _rows(
+        spark.read.parquet(str(tmp_path / "from-table")).select("row_key", "fields"))
