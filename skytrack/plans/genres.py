@@ -88,7 +88,7 @@ def top_genres_since_2000(spark: SparkSession, tables_dir: str) -> DataFrame:
                         spark.table(names[ARTIST_TAGS]), 2000, None, 10)
     table = "top_genres_since_2000"
     catalog.replace_table(spark, table, TOP_SCHEMA, new_work_dir(spark, "top-genres-since-2000"))
-    catalog.insert_select(result.select("rank", "genre", "listen_count"), table, overwrite=True)
+    catalog.insert_select(result.select("rank", "genre", "listen_count"), table)
     return spark.table(table)
 
 

@@ -18,6 +18,7 @@ from skytrack.operators.dedup import earliest_per_key, latest_per_key, record_co
 from skytrack.session import list_names, new_work_dir, path_exists, write_marker
 from skytrack.sources.flight_lines import (
     TYPED_COLUMNS, classify_lines, good_rows, is_header, quarantine_rows, typed_field, with_record)
+from skytrack.sources.versions import read_current, write_once, write_version
 from skytrack.tables import DELIVERY_COLUMNS, FLIGHT_KEY, FLIGHT_LINES, FLIGHTS, read_table
 
 # Columns kept per key by the keyed flights table.
@@ -37,14 +38,13 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
 def validated_load(lines: DataFrame, good_dir: str, quarantine_dir: str) -> DataFrame:
     """Write good lines as typed rows partitioned by year and month, bad lines with a reason.
 
-    Both outputs are replaced on every run, and each line is classified once, so
-    it lands in exactly one of them. Returns the quarantine as written.
+    Each run adds a new version of both tables, which replaces the last one. Every line
+    lands in exactly one of them. Returns the quarantine as written.
     """
     classified = classify_lines(lines)
-    (good_rows(classified).write.mode("overwrite").partitionBy("year", "month")
-     .parquet(good_dir))
-    quarantine_rows(classified).write.mode("overwrite").parquet(quarantine_dir)
-    return lines.sparkSession.read.parquet(quarantine_dir)
+    write_version(good_rows(classified), good_dir, ["year", "month"])
+    write_version(quarantine_rows(classified), quarantine_dir)
+    return read_current(lines.sparkSession, quarantine_dir)
 
 
 def flight_csv_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,30 +72,51 @@ def _merged_rows(df: DataFrame) -> DataFrame:
         FLIGHT_KEY, ["received_at", "line_no"])
 
 
-def merge_file(spark: SparkSession, delivered: DataFrame, table_dir: str, stage_dir: str,
-               table_exists: bool, months: list[tuple[int, int]] | None = None) -> None:
-    """Upsert one delivered file into the keyed table, rewriting only touched months.
-
-    The table is partitioned by (year, month), which are part of the flight key, so
-    a file's records can only collide with rows in the months it carries. Those
-    partitions are read (pruned by the partition filter), merged with the file,
-    staged, and swapped in with a dynamic partition overwrite.
+def in_months(months: list[tuple[int, int]]) -> F.Column:
+    """Whether a row's year and month are among the given ones."""
+    found = F.lit(False)
+    for y, m in months:
+        found = found | (F.col("year").eqNullSafe(y) & F.col("month").eqNullSafe(m))
+    return found
+
+
+def merged_flights(spark: SparkSession, table_dir: str, months: list[tuple[int, int]] | None = None) -> DataFrame:
+    """The keyed table, or some months of it: each month as the last merge that touched it left it."""
+    table = spark.read.parquet(table_dir)
+    if months is not None:
+        table = table.where(in_months(months))
+    # One row per month, from partition values alone.
+    newest = table.groupBy("merge").agg(F.collect_set(F.struct("year", "month")).alias("months")).collect()
+    current, taken = F.lit(False), set()
+    for r in sorted(newest, key=lambda r: -r["merge"]):
+        own = {(m["year"], m["month"]) for m in r["months"]} - taken
+        taken |= own
+        if own:
+            current = current | ((F.col("merge") == r["merge"]) & in_months(list(own)))
+    return table.where(current).drop("merge")
+
+
+def merge_file(spark: SparkSession, delivered: DataFrame, table_dir: str, merge: int,
+               months: list[tuple[int, int]] | None = None) -> None:
+    """Upsert one delivered file into the keyed table as merge number ``merge``.
+
+    The table is partitioned by (merge, year, month). Year and month are part of the flight
+    key, so a file's records can only collide with rows in the months it carries. Those
+    months are read, merged with the file and written once more under the new number;
+    other months stay as they are. A merge that was already written is not repeated.
     """
+    target = f"{table_dir}/merge={merge:09d}"
+    if path_exists(spark, target):
+        return
     if months is None:
         months = [(r["year"], r["month"]) for r in
                   delivered.select("year", "month").distinct().collect()]
+    if not months:
+        return
     incoming = delivered.select(*FLIGHT_KEY, "received_at", *MERGED_VALUE_COLUMNS)
-    if table_exists and months:
-        touched = F.lit(False)
-        for y, m in months:
-            touched = touched | ((F.col("year") == y) & (F.col("month") == m))
-        current = spark.read.parquet(table_dir).where(touched).select(incoming.columns)
-        incoming = incoming.unionByName(current)
-    merged = _merged_rows(incoming)
-    merged.write.mode("overwrite").partitionBy("year", "month").parquet(stage_dir)
-    (spark.read.parquet(stage_dir).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month")
-     .parquet(table_dir))
+    if any(n.startswith("merge=") for n in list_names(spark, table_dir)):
+        incoming = incoming.unionByName(merged_flights(spark, table_dir, months).select(incoming.columns))
+    write_once(_merged_rows(incoming), target, ["year", "month"])
 
 
 def _log_entry(seq: int, name: str) -> str:
@@ -120,8 +141,7 @@ def split_deliveries(flights: DataFrame, landing_dir: str) -> DataFrame:
     scanning the whole feed.
     """
     spark = flights.sparkSession
-    if not path_exists(spark, f"{landing_dir}/_SUCCESS"):
-        flights.write.mode("overwrite").partitionBy("source_file").parquet(landing_dir)
+    write_once(flights, landing_dir, ["source_file"])
     return spark.read.parquet(landing_dir)
 
 
@@ -151,11 +171,10 @@ def incremental_merge(flights: DataFrame, state_dir: str, max_files: int | None
     seq = len(done)
     for name in pending:
         delivered = deliveries.where(F.col("source_file") == name)
-        merge_file(spark, delivered, table_dir, f"{state_dir}/stage-{seq:06d}", table_exists=seq > 0,
-                   months=touched[name])
+        merge_file(spark, delivered, table_dir, seq, touched[name])
         write_marker(spark, f"{log_dir}/{_log_entry(seq, name)}")
         seq += 1
-    return spark.read.parquet(table_dir).select(*FLIGHT_KEY, *MERGED_VALUE_COLUMNS)
+    return merged_flights(spark, table_dir).select(*FLIGHT_KEY, *MERGED_VALUE_COLUMNS)
 
 
 def flights_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

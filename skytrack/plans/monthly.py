@@ -115,7 +115,7 @@ def keyed_flight_load(spark: SparkSession, tables_dir: str, target: str | None =
     """
     target = target or new_work_dir(spark, "keyed-flights")
     load_keyed_table(read_table(spark, tables_dir, FLIGHT_LINES), target)
-    return spark.read.parquet(target).select("row_key", "line_no", "fields")
+    return scan_keyed_table(spark, target, columns=["row_key", "line_no", "fields"])
 
 
 def monthly_delay_pattern_keyed_job(spark: SparkSession, tables_dir: str) -> DataFrame:

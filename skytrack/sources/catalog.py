@@ -1,8 +1,8 @@
 """Catalog tables: external tables over existing files and replaceable result tables.
 
 An external (unmanaged) table only points at its files, so dropping it keeps
-them. The result table is recreated on every run at a given location and filled
-with an overwriting insert, so a re-run leaves exactly one copy of the result.
+them. The result table is declared anew on every run, at a location of that run, and
+filled by an insert, so a re-run leaves one table that holds only the new result.
 """
 
 from __future__ import annotations
@@ -17,8 +17,12 @@ def _ddl(schema: T.StructType) -> str:
 
 def external_table(spark: SparkSession, name: str, schema: T.StructType, location: str,
                    fmt: str = "parquet", options: dict[str, str] | None = None) -> str:
-    """Drop ``name`` if present and declare it over the files at ``location``."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Declare ``name`` over the files at ``location``, in place of an earlier external table.
+
+    A managed table of that name owns its files, so it is left alone and the call fails.
+    """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "MANAGED":
+        spark.sql(f"DROP TABLE {name}")
     opts = ""
     if options:
         opts = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
@@ -35,14 +39,10 @@ def declare_inputs(spark: SparkSession, prefix: str,
 
 def replace_table(spark: SparkSession, name: str, schema: T.StructType, location: str,
                   fmt: str = "parquet") -> str:
-    """Drop and re-declare the result table at ``location``.
-
-    Fill it with ``insert_select(..., overwrite=True)`` so rows left at the location
-    by an earlier run are replaced rather than added to.
-    """
+    """Re-declare the result table at ``location``, a new folder; the earlier run's files stay."""
     return external_table(spark, name, schema, location, fmt)
 
 
-def insert_select(df: DataFrame, table: str, overwrite: bool = False) -> None:
+def insert_select(df: DataFrame, table: str) -> None:
     """Insert rows into a table by column position."""
-    df.write.insertInto(table, overwrite=overwrite)
+    df.write.insertInto(table)

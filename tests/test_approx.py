@@ -59,3 +59,11 @@ def test_heavy_hitters(spark):
     got = {r.song_id: r.est_rows for r in approx.heavy_hitter_songs_approx(spark, tables(SF)).collect()}
     assert {s for s, c in counts.items() if c > 0.01 * total} <= set(got)
     assert all(counts[s] >= 0.005 * total and abs(got[s] - counts[s]) <= 0.005 * total for s in got)
+
+
+def test_genre_listeners_within_five_percent(spark):
+    from skytrack.plans.genres import genre_distinct_listeners, genre_listeners_approx
+    exact = {r.genre: r.n_listeners for r in genre_distinct_listeners(spark, tables(SF)).collect()}
+    est = {r.genre: r.n_listeners for r in genre_listeners_approx(spark, tables(SF)).collect()}
+    assert est.keys() == exact.keys()
+    assert all(abs(est[g] - exact[g]) <= 0.05 * exact[g] for g in exact)

@@ -60,7 +60,7 @@ def test_lines_from_text_files_parse_like_the_table(spark, tmp_path):
 def test_jobs_run_from_text_files(spark, tmp_path):
     from skytrack.plans.connections import filter_first_single_scan_two_leg, two_leg_csv_job
     from skytrack.sources.flight_lines import read_line_files
-    from skytrack.sources.keyed import load_keyed_table
+    from skytrack.sources.keyed import load_keyed_table, scan_keyed_table
     from skytrack.tables import FLIGHT_LINES
     lines = read_table(spark, tables("sf0.01"), FLIGHT_LINES)
     folder = str(tmp_path / "csv")
@@ -74,5 +74,6 @@ def test_jobs_run_from_text_files(spark, tmp_path):
     assert abs(staged.avg_total_delay - direct.avg_total_delay) < 1e-9
     load_keyed_table(files, str(tmp_path / "from-files"))
     load_keyed_table(lines, str(tmp_path / "from-table"))
-    assert _rows(spark.read.parquet(str(tmp_path / "from-files")).select("row_key", "fields")) == _rows(
-        spark.read.parquet(str(tmp_path / "from-table")).select("row_key", "fields"))
+    columns = ["row_key", "fields"]
+    assert _rows(scan_keyed_table(spark, str(tmp_path / "from-files"), columns=columns)) == _rows(
+        scan_keyed_table(spark, str(tmp_path / "from-table"), columns=columns))
