@@ -153,3 +153,13 @@ def test_archive_round_trip(spark, tmp_path):
         (7, "response", None, "é\r\n\r\nWARC/1.1")])
     one = index.where(index.record_id == index.first().record_id)
     assert read_archive(one, str(tmp_path)).count() == 1
+
+
+def test_empty_tables(spark, tmp_path):
+    empty = spark.createDataFrame([], SCHEMA)
+    assert near_duplicate_groups(empty).isEmpty()
+    assert remove_repeats(empty).isEmpty()
+    assert mix_sources(empty, cycled_weights(empty)).isEmpty()
+    assert pack_pieces(token_pieces(empty, default_tokenizer())).isEmpty()
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert read_archive(write_archive(pages, str(tmp_path)), str(tmp_path)).isEmpty()
