@@ -168,6 +168,14 @@ def shingle_sets(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return answers.groupBy("batch").applyInArrow(_sets, _SETS)
 
 
+def _set_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many distinct shingles each text has."""
+    for batch in batches:
+        for _, part in chunks(utf8(batch.column(0))):
+            _, first = distinct_per_text(*Words(part, lower=True).shingles())
+            yield pa.RecordBatch.from_arrays([pa.array(np.diff(first).astype(np.int64))], names=["n_shingles"])
+
+
 def _prefix_keys(percent: int):
     """(id, key) for the shared shingles in each document's prefix."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -315,7 +323,10 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str =
     with_id = (sets.select("id", "n", "set_hi", "set_lo").join(classes, ["set_hi", "set_lo"], "left")
                .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
                        F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id")))
-    return with_id
+    without_id = (df.where(F.col(f"`{id_col}`").cast("long").isNull()).select(F.col(f"`{text_col}`").cast("string"))
+                  .mapInArrow(_set_sizes, "n_shingles long"))
+    no_id = F.lit(None).cast("long")
+    return with_id.union(without_id.select(no_id.alias("doc_id"), "n_shingles", no_id.alias("component_id")))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from skytrack.llm.overlap_join import near_duplicate_groups
 from skytrack.llm.packing import default_tokenizer, pack_pieces, token_pieces
 from skytrack.llm.packing_plan import plan_packing
@@ -67,6 +68,16 @@ def test_near_duplicates_equal_brute_force(corpus, block_shingles):
     assert got == {i: (len(s), find(i)) for i, s in sets.items()}
 
 
+def test_documents_without_an_id_stay(spark):
+    texts = [(1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"), (None, "one two"), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in texts],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    got = Counter(tuple(r) for r in near_duplicate_groups(docs).collect())
+    assert got == Counter([(1, 2, 1), (2, 2, 1), (None, 2, None), (None, 1, None), (None, 0, None)])
+    kept = corpus_pipeline.near_duplicates(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([texts[0], *texts[2:]])
+
+
 @pytest.mark.parametrize("hot_trigger", [200_000, 3])
 def test_repeats_equal_brute_force(corpus, hot_trigger):
     rows, df = corpus
