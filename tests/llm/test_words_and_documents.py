@@ -96,6 +96,20 @@ def test_license_notices(odd):
     assert found[11] == ["MIT"] and not any(v for i, v in found.items() if i != 11)
 
 
+def _licenses(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select(
+        "i", license_scan.license_matches(F.col("text")).alias("m")).collect()
+    return [[(m.license, round(m.dice, 2)) for m in r.m] for r in sorted(rows)]
+
+
+def test_notices_that_share_their_line(spark):
+    # Made-up notices.
+    found = _licenses(spark, ["Copyright 2024 Acme. Released under the MIT License.",
+                              f"{PROSE} The mill is released under the BSD 3-Clause License, as is the river. {PROSE}",
+                              "Released under the MIT License.", PROSE])
+    assert found == [[("MIT", 1.0)], [("BSD-3-Clause", 1.0)], [("MIT", 1.0)], []]
+
+
 def test_interactions_in_linear_time_equal_the_sum_over_pairs():
     model = quality_model.FactorisationMachine()
     model.w = np.random.default_rng(1).normal(size=len(model.w)).astype(np.float32)
