@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -102,6 +103,16 @@ def _licenses(spark, texts):
     return [[(m.license, round(m.dice, 2)) for m in r.m] for r in sorted(rows)]
 
 
+def test_full_licenses_and_headers_wrapped_and_unwrapped(spark):
+    known = [*license_scan.FULL_TEXTS.items(), *license_scan.HEADERS.items()]
+    wrapped = [textwrap.fill(t, 60) for _, t in known]
+    unwrapped = [" ".join(t.split()) for _, t in known]
+    inside = [f"{PROSE}\n{PROSE} {t} {PROSE}" for t in unwrapped]
+    for (name, _), *found in zip(known, *[_licenses(spark, texts) for texts in (wrapped, unwrapped, inside)]):
+        assert (name, 1.0) in found[0] and (name, 1.0) in found[1]
+        assert {n for n, _ in found[2]} == {name}  # the line around it may be the passage that counts
+
+
 def test_notices_that_share_their_line(spark):
     # Made-up notices.
     found = _licenses(spark, ["Copyright 2024 Acme. Released under the MIT License.",
