@@ -6,8 +6,13 @@ own section. Each section hashes its paragraphs' hashes, and the root hashes the
 Equal roots mean equal texts; otherwise only sections with differing hashes are opened,
 which locates the edit and gives the share of paragraphs that two texts have in common.
 
-A fingerprint is the tree as text: ``root:section=paragraph,paragraph;section=...``. Each paragraph
-hash also covers the white space around it. Null and empty texts have one empty paragraph.
+A short text may have no paragraph that an edit leaves whole. It also gets a leaf for every two
+adjacent words, and two short texts are compared by these; an edit must leave two words in a row to be told from
+another text.
+
+A fingerprint is the tree as text: ``root:section=paragraph,paragraph;section=...``, for short texts followed by
+``|piece,piece...``. Each paragraph hash also covers the white space around it. Null and empty texts have one
+empty paragraph.
 """
 
 from __future__ import annotations
@@ -25,6 +30,7 @@ from skytrack.llm.words import utf8
 from skytrack.tables import read_table
 
 SECTION = 8  # paragraphs in a section, on average
+SHORT = 640  # characters; half of a longer text holds a whole paragraph
 _PARAGRAPH = re.compile(r"[^\n]{1,160}?(?:[.!?;|]\s|\n|$)|[^\n]{1,160}(?:\s|$)|[^\n]{1,160}|\n", re.S)
 
 
@@ -37,6 +43,12 @@ def paragraphs(text: str) -> list[str]:
     return _PARAGRAPH.findall(text) or [""]
 
 
+def pieces(text: str) -> list[str]:
+    """Every two adjacent words; a single word is a piece itself."""
+    words = text.split()
+    return [f"{a} {b}" for a, b in zip(words, words[1:])] or words
+
+
 def fingerprint(text: str) -> str:
     sections, leaves = [], []
     for p in paragraphs(text):
@@ -49,19 +61,25 @@ def fingerprint(text: str) -> str:
     branches = [_hash(",".join(s).encode(), 6) for s in sections]
     # The root covers the text itself too, so short paragraph hashes cannot make texts equal.
     root = _hash(",".join(branches).encode() + hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest(), 16)
-    return root + ":" + ";".join(f"{b}={','.join(s)}" for b, s in zip(branches, sections))
+    tree = root + ":" + ";".join(f"{b}={','.join(s)}" for b, s in zip(branches, sections))
+    if len(text) > SHORT:
+        return tree
+    return tree + "|" + ",".join(_hash(p.encode("utf-8", "surrogatepass"), 4) for p in pieces(text))
 
 
 def _tree(print_: str) -> tuple[str, list[tuple[str, list[str]]]]:
-    root, _, rest = print_.partition(":")
+    root, _, rest = print_.partition("|")[0].partition(":")
     return root, [(b, s.split(",")) for b, _, s in (x.partition("=") for x in rest.split(";"))]
 
 
 def likeness(a: str, b: str) -> float:
-    """Share of paragraphs in common, 0 to 1; equal branches are not opened."""
+    """Share of paragraphs, or of short texts' pieces, in common, 0 to 1; equal branches are not opened."""
     (root_a, one), (root_b, two) = _tree(a), _tree(b)
     if root_a == root_b:
         return 1.0
+    short = [Counter(x.partition("|")[2].split(",")) for x in (a, b)]
+    if "" not in short[0] and "" not in short[1]:
+        return 2 * (short[0] & short[1]).total() / (short[0].total() + short[1].total())
     total = sum(len(s) for _, s in one) + sum(len(s) for _, s in two)
     same = Counter(x for x, _ in one) & Counter(x for x, _ in two)
     common = 0

@@ -91,6 +91,14 @@ def test_fingerprints_tell_edits(odd):
     assert 0.9 < merkle.likeness(old, new) < 1
 
 
+def test_short_texts_keep_what_half_an_edit_leaves():
+    other = "Nobody counted how many boats had left before noon, since all bells were silent."
+    for text in (PROSE, PROSE[:60], PROSE.replace(" ", "  ")):
+        mark = merkle.fingerprint(text)
+        assert merkle.likeness(mark, merkle.fingerprint(merkle.edited(text, other))) > 0.2
+        assert merkle.likeness(mark, merkle.fingerprint(other)) == 0
+
+
 def test_license_notices(odd):
     got = odd.select("doc_id", license_scan.license_matches(F.col("text")).alias("m")).collect()
     found = {r.doc_id: [m.license for m in r.m or []] for r in got}
