@@ -28,7 +28,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytrack.functions.expressions import clock_gap_minutes
+from skytrack.functions.expressions import clock_gap_minutes, hhmm_minutes
 
 
 def connection_pairs(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -206,3 +206,53 @@ def three_leg_summary(first: DataFrame, middle: DataFrame, third: DataFrame) ->
             .agg(F.sum(n).cast("bigint").alias("n_trips"),
                  F.try_divide(F.sum(total), F.sum(both).cast("double")).alias("avg_total_delay"))
             .where(F.col("n_trips") > 0))
+
+
+def pairs_in_order_but_late(firsts: DataFrame, seconds: DataFrame, keys: Sequence[str], bits: int = 12) -> DataFrame:
+    """Per ``keys``: ``n_late``, the pairs with a greater ``t`` but no greater ``u`` on the second side.
+
+    Both sides hold ``keys``, ``t`` (an int below 2**bits), ``u`` and a count ``n``. Two conditions of
+    order can't share one running sum, so ``t`` is split by bits: the second ``t`` is greater exactly
+    when the two agree above some bit that is 0 in the first and 1 in the second. For each bit, rows
+    that agree above it meet in one group, where a running sum over ``u`` counts. No pair is formed.
+    """
+    def by_bit(side: DataFrame, value: int) -> DataFrame:
+        bit = F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("bit")
+        return (side.select(*keys, "t", "u", "n", bit).where(F.expr("shiftright(t, bit) & 1") == value)
+                .select(*keys, "u", "bit", F.expr("shiftright(t, bit + 1)").alias("above"),
+                        F.lit(value == 0).alias("first"), "n"))
+
+    w = (Window.partitionBy(*keys, "bit", "above").orderBy("u", "first")  # second sides of the same u come before
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    met = by_bit(firsts, 0).union(by_bit(seconds, 1)).withColumn("met", F.sum(F.when(~F.col("first"), F.col("n"))).over(w))
+    return met.where("first and met > 0").groupBy(*keys).agg(F.sum(F.col("n") * F.col("met")).alias("n_late"))
+
+
+def planned_connection_outcomes(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Per hub: planned connections, how many broke and how many were missed.
+
+    A connection is planned when the second leg is scheduled to leave after the first is scheduled to
+    land. It breaks if either leg is cancelled or diverted, and is missed if the second leg left
+    before the first had landed. Connections of flown legs with an unknown delay are left out.
+    """
+    def side(legs: DataFrame, hub: str, time: str, delay: str) -> DataFrame:
+        flown = (F.col("cancelled") != 1) & (F.col("diverted") != 1)
+        return (legs.where(F.col("flight_date").isNotNull()).groupBy(
+            F.col("flight_date").alias("date"), F.col(hub).alias("hub"), F.col(time).alias("t"),
+            F.when(flown, hhmm_minutes(time) + F.col(delay)).alias("u"))
+            .agg(F.count("*").alias("n"), F.count_if(flown).alias("s")))
+
+    firsts, seconds = side(first, "dest", "crs_arr_time", "arr_delay"), side(second, "origin", "crs_dep_time", "dep_delay")
+    # All pairs, pairs of flown legs (s) and pairs of flown legs with both delays known (nn).
+    totals = [x.groupBy("date", "hub", "t").agg(F.sum("n").alias("n"), F.sum("s").alias("s"),
+                                                F.sum(F.when(F.col("u").isNotNull(), F.col("n")).otherwise(0)).alias("nn"))
+              for x in (firsts, seconds)]
+    planned = _with_partners(*totals).groupBy("hub").agg(
+        F.sum(F.col("n") * F.col("other_n") - F.col("s") * F.col("other_s")).alias("n_broken"),
+        F.sum(F.col("nn") * F.col("other_nn")).alias("n_known"))
+    late = (pairs_in_order_but_late(*(x.where("u is not null") for x in (firsts, seconds)), ["date", "hub"])
+            .groupBy("hub").agg(F.sum("n_late").alias("n_missed")))
+    n_planned, n_missed = F.col("n_broken") + F.col("n_known"), F.coalesce("n_missed", F.lit(0))
+    return (planned.join(late, "hub", "left").where(n_planned > 0)
+            .select("hub", n_planned.alias("n_planned"), "n_broken", n_missed.alias("n_missed"),
+                    ((F.col("n_broken") + n_missed) / n_planned).alias("failed_share")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytrack.session import cut_lineage
+from skytrack.session import cut_lineage, stored
 
 
 def _matvec(m: DataFrame, y: DataFrame) -> DataFrame:
@@ -98,3 +98,38 @@ def earliest_arrivals(legs: DataFrame, start: str) -> DataFrame:
             break
     return state.select("flight_date", "airport", F.col("earliest_arrival").cast("int"),
                         F.col("n_legs").cast("int"))
+
+
+def _star(edges: DataFrame, large: bool) -> DataFrame:
+    """Join each node's neighbours (``large``: the larger ones, else the smaller) to its smallest."""
+    pairs = edges
+    if large:
+        pairs = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    joined = pairs.join(least, "a")
+    if large:
+        moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    else:
+        moved = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).union(
+            least.select("a", F.col("m").alias("b")))
+    return moved.where("a > b").distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of the edges ``a``-``b``; component is its smallest node.
+
+    Alternating star contractions: every step rewires edges towards smaller nodes and keeps
+    the components as they are. Neither a component nor its members gather in one
+    place, and the number of steps grows with the logarithm of the longest chain.
+    """
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
+    last = None
+    while True:
+        edges = stored(_star(_star(edges, large=True), large=False), "components")
+        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        if now == last:
+            break
+        last = now
+    # Now every component is a star around its smallest node.
+    return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            .union(edges.select("b", "b").distinct()))

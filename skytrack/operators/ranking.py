@@ -31,7 +31,7 @@ def _cols(cols: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def _sorted_pieces(df: DataFrame, order: list[Column], num_partitions: int | None) -> DataFrame:
+def sorted_pieces(df: DataFrame, order: list[Column], num_partitions: int | None = None) -> DataFrame:
     """The rows in range partitions on the order, sorted, with partition ``_pid`` and position ``_pos``.
 
     The result is stored: rows and per-partition counts must come from the same
@@ -62,7 +62,7 @@ def global_rank(df: DataFrame, order_by: Sequence, rank_col: str = "rank",
                 num_partitions: int | None = None) -> DataFrame:
     """Number all rows 1..n in a total order, distributed over range partitions."""
     order = _cols(order_by)
-    ranged = _sorted_pieces(df, order, num_partitions)
+    ranged = sorted_pieces(df, order, num_partitions)
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the running sum is over at most n rows.
     offsets = sizes.withColumn(
@@ -84,7 +84,7 @@ def positions_in_groups(df: DataFrame, group_by: Sequence[str], order_by: Sequen
     """
     groups = [F.col(g) for g in group_by]
     order = [*groups, *_cols(order_by)]
-    ranged = _sorted_pieces(df, order, num_partitions)
+    ranged = sorted_pieces(df, order, num_partitions)
     pieces = ranged.groupBy("_pid", *group_by).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_start"))
     w = (Window.partitionBy(*group_by).orderBy("_pid")

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from skytrack.operators import filters
 from skytrack.operators.connections import (
-    best_onward_connection, connection_pairs, connection_summary, three_leg_summary)
+    best_onward_connection, connection_pairs, connection_summary,
+    planned_connection_outcomes, three_leg_summary)
 from skytrack.operators.ranking import global_rank
 from skytrack.session import new_work_dir
 from skytrack.sources import delimited
@@ -286,3 +287,16 @@ def connection_reliability(flights: DataFrame, origin: str = ORIGIN, dest: str =
 
 def carrier_connection_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return connection_reliability(read_table(spark, tables_dir, FLIGHTS))
+
+
+def missed_connections(flights: DataFrame, origin: str = ORIGIN, dest: str = DEST,
+                       start=WINDOW[0], end=WINDOW[1]) -> DataFrame:
+    """How often planned connections fail at each hub. Overnight first legs are out."""
+    legs = flights.where(F.col("cancelled").isNotNull() & F.col("diverted").isNotNull()
+                         & filters.in_month_window(start, end))
+    first = filters.first_legs(legs, origin, dest).where("crs_arr_time > crs_dep_time")
+    return planned_connection_outcomes(first, filters.second_legs(legs, origin, dest))
+
+
+def missed_connections_by_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return missed_connections(read_table(spark, tables_dir, FLIGHTS))

@@ -8,17 +8,16 @@ table current file by file, and report on repeated and late deliveries.
 
 from __future__ import annotations
 
-from urllib.parse import quote, unquote
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytrack.functions.expressions import month_index
 from skytrack.operators.dedup import earliest_per_key, latest_per_key, record_columns
-from skytrack.session import list_names, new_work_dir, path_exists, write_marker
+from skytrack.session import new_work_dir
 from skytrack.sources.flight_lines import (
     TYPED_COLUMNS, classify_lines, good_rows, is_header, quarantine_rows, typed_field, with_record)
-from skytrack.sources.versions import read_current, write_once, write_version
+from skytrack.sources.versions import (
+    NULL_PARTITION, partition_name, read_appended, read_version, version_numbers, version_parts, write_version)
 from skytrack.tables import DELIVERY_COLUMNS, FLIGHT_KEY, FLIGHT_LINES, FLIGHTS, read_table
 
 # Columns kept per key by the keyed flights table.
@@ -44,7 +43,7 @@ def validated_load(lines: DataFrame, good_dir: str, quarantine_dir: str) -> Data
     classified = classify_lines(lines)
     write_version(good_rows(classified), good_dir, ["year", "month"])
     write_version(quarantine_rows(classified), quarantine_dir)
-    return read_current(lines.sparkSession, quarantine_dir)
+    return read_version(lines.sparkSession, quarantine_dir)
 
 
 def flight_csv_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,120 +59,54 @@ def flight_csv_validated_load(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- keyed merge, file by file
 
-def delivery_order(flights: DataFrame) -> DataFrame:
-    """Delivered files with their position: by earliest received_at, then name."""
-    files = flights.groupBy("source_file").agg(F.min("received_at").alias("first_received"))
-    return files.select("source_file", "first_received")
-
-
 def _merged_rows(df: DataFrame) -> DataFrame:
     return latest_per_key(
         df.select(*FLIGHT_KEY, "received_at", *MERGED_VALUE_COLUMNS),
         FLIGHT_KEY, ["received_at", "line_no"])
 
 
-def in_months(months: list[tuple[int, int]]) -> F.Column:
-    """Whether a row's year and month are among the given ones."""
-    found = F.lit(False)
-    for y, m in months:
-        found = found | (F.col("year").eqNullSafe(y) & F.col("month").eqNullSafe(m))
-    return found
-
-
-def merged_flights(spark: SparkSession, table_dir: str, months: list[tuple[int, int]] | None = None) -> DataFrame:
-    """The keyed table, or some months of it: each month as the last merge that touched it left it."""
-    table = spark.read.parquet(table_dir)
-    if months is not None:
-        table = table.where(in_months(months))
-    # One row per month, from partition values alone.
-    newest = table.groupBy("merge").agg(F.collect_set(F.struct("year", "month")).alias("months")).collect()
-    current, taken = F.lit(False), set()
-    for r in sorted(newest, key=lambda r: -r["merge"]):
-        own = {(m["year"], m["month"]) for m in r["months"]} - taken
-        taken |= own
-        if own:
-            current = current | ((F.col("merge") == r["merge"]) & in_months(list(own)))
-    return table.where(current).drop("merge")
+def merged_flights(spark: SparkSession, table_dir: str, version: int | None = None) -> DataFrame:
+    """The keyed table as of a merge, by default the last one."""
+    return read_version(spark, table_dir, version)
 
 
 def merge_file(spark: SparkSession, delivered: DataFrame, table_dir: str, merge: int,
-               months: list[tuple[int, int]] | None = None) -> None:
+               label: str | None = None) -> None:
     """Upsert one delivered file into the keyed table as merge number ``merge``.
 
-    The table is partitioned by (merge, year, month). Year and month are part of the flight
-    key, so a file's records can only collide with rows in the months it carries. Those
-    months are read, merged with the file and written once more under the new number;
-    other months stay as they are. A merge that was already written is not repeated.
+    The table is partitioned by year and month, which are part of the flight key, so a
+    file's records can only collide with rows in the months it carries. Those months are
+    read, merged with the file and written anew; the new version takes over the others as
+    they are. A merge that was already committed is not repeated.
     """
-    target = f"{table_dir}/merge={merge:09d}"
-    if path_exists(spark, target):
-        return
-    if months is None:
-        months = [(r["year"], r["month"]) for r in
-                  delivered.select("year", "month").distinct().collect()]
-    if not months:
+    done = version_numbers(spark, table_dir)
+    if merge in done:
         return
     incoming = delivered.select(*FLIGHT_KEY, "received_at", *MERGED_VALUE_COLUMNS)
-    if any(n.startswith("merge=") for n in list_names(spark, table_dir)):
-        incoming = incoming.unionByName(merged_flights(spark, table_dir, months).select(incoming.columns))
-    write_once(_merged_rows(incoming), target, ["year", "month"])
-
-
-def _log_entry(seq: int, name: str) -> str:
-    return f"{seq:06d}-{quote(name, safe='')}"
-
-
-def merged_files(spark: SparkSession, log_dir: str) -> list[str]:
-    """Files already merged, in merge order (empty when no log exists yet).
-
-    The log is a folder of empty marker files named ``<seq>-<file name>``: one
-    filesystem call per merge, no Spark job.
-    """
-    entries = [n for n in list_names(spark, log_dir) if "-" in n and n[:6].isdigit()]
-    return [unquote(n.split("-", 1)[1]) for n in entries]
-
-
-def split_deliveries(flights: DataFrame, landing_dir: str) -> DataFrame:
-    """The feed as one folder per delivered file (partitioned by source_file).
-
-    Written in one pass, once; a restart reuses a completed split. Each merge then
-    reads only its own file's folder through partition pruning instead of
-    scanning the whole feed.
-    """
-    spark = flights.sparkSession
-    write_once(flights, landing_dir, ["source_file"])
-    return spark.read.parquet(landing_dir)
+    if earlier := [n for n in done if n < merge]:
+        months = [partition_name(r.asDict()) for r in delivered.select("year", "month").distinct().collect()]
+        incoming = incoming.unionByName(read_version(spark, table_dir, max(earlier), months))
+    write_version(_merged_rows(incoming), table_dir, ["year", "month"], merge, keep_rest=True, label=label)
 
 
 def incremental_merge(flights: DataFrame, state_dir: str, max_files: int | None = None) -> DataFrame:
     """Merge delivered files, oldest first, into ``state_dir/table``; resumable.
 
-    ``state_dir/log`` records each merged file after its merge is written. A
-    restart skips logged files; a file merged twice (a stop between the table
-    write and the log write) changes nothing, because the newest row per key wins
-    either way. ``max_files`` stops after that many merges, as a stopped job would.
+    The feed is split once by file, so that each merge reads only its own file. Every merge
+    is a version of the table, labelled with the file's name; a restart goes on with the files
+    that no version names. ``max_files`` stops after that many merges, as a stopped job would.
     """
-    spark = flights.sparkSession
-    table_dir, log_dir = f"{state_dir}/table", f"{state_dir}/log"
-    deliveries = split_deliveries(flights, f"{state_dir}/deliveries")
-    done = merged_files(spark, log_dir)
-    # The delivery list: one row per file with the (year, month) partitions it
-    # touches, ordered on the driver.
-    listing = (deliveries.groupBy("source_file").agg(
-        F.min("received_at").alias("first_received"),
-        F.collect_set(F.struct("year", "month")).alias("months"))
-        .orderBy("first_received", "source_file").collect())
-    order = [r["source_file"] for r in listing]
-    touched = {r["source_file"]: [(m["year"], m["month"]) for m in r["months"]] for r in listing}
-    pending = [f for f in order if f not in set(done)]
-    if max_files is not None:
-        pending = pending[:max_files]
-    seq = len(done)
-    for name in pending:
-        delivered = deliveries.where(F.col("source_file") == name)
-        merge_file(spark, delivered, table_dir, seq, touched[name])
-        write_marker(spark, f"{log_dir}/{_log_entry(seq, name)}")
-        seq += 1
+    spark, table_dir, split = flights.sparkSession, f"{state_dir}/table", f"{state_dir}/deliveries"
+    write_version(flights, split, ["source_file"], number=0)
+    deliveries = read_version(spark, split)
+    # One row per delivered file.
+    order = [r.source_file for r in deliveries.groupBy("source_file").agg(F.min("received_at").alias("first"))
+             .orderBy("first", "source_file").collect()]
+    merged = version_numbers(spark, table_dir)
+    done = {r.label for r in version_parts(spark, table_dir).select("label").distinct().collect()} if merged else set()
+    pending = [f for f in order if f not in done][:max_files]
+    for number, name in enumerate(pending, len(merged) + 1):
+        merge_file(spark, deliveries.where(F.col("source_file") == name), table_dir, number, name)
     return merged_flights(spark, table_dir).select(*FLIGHT_KEY, *MERGED_VALUE_COLUMNS)
 
 
@@ -182,6 +115,39 @@ def flights_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame
                              new_work_dir(spark, "incremental-merge"))
 
 
+def merge_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What each merge did to the keyed table, read back from its versions.
+
+    Versions share the months that a merge didn't touch, so every stored month is read
+    once: its totals count for all versions that list it, and its records are compared
+    with the same keys in the month's version before.
+    """
+    compared = ["flight_date", "arr_delay", "cancelled", "diverted"]
+    rows = read_appended(spark, table_dir)
+    values = F.struct(*compared)
+    before = F.lag(values).over(Window.partitionBy(*FLIGHT_KEY).orderBy("version"))  # a row per version at most
+    changes = (rows.select("version", "year", "month", "arr_delay", values.alias("now"), before.alias("before"))
+               .groupBy(F.col("version").alias("written"), "year", "month").agg(
+                   F.count("*").alias("n"), F.count("arr_delay").alias("n_delays"), F.sum("arr_delay").alias("delays"),
+                   F.count_if(F.col("before").isNull()).alias("new"),
+                   F.count_if(F.col("before").isNotNull() & ~F.col("before").eqNullSafe(F.col("now"))).alias("changed")))
+    folder = F.concat(*[F.concat(F.lit(text), F.coalesce(F.col(c).cast("string"), F.lit(NULL_PARTITION)))
+                        for text, c in (("year=", "year"), ("/month=", "month"))])
+    own = F.col("written") == F.col("version")
+    return (version_parts(spark, table_dir).join(changes.withColumn("partition", folder), ["written", "partition"])
+            .groupBy("version", F.col("label").alias("source_file")).agg(
+                F.sum("n").alias("n_flights"), F.sum(F.when(own, F.col("new")).otherwise(0)).alias("n_new"),
+                F.sum(F.when(own, F.col("changed")).otherwise(0)).alias("n_changed"),
+                F.try_divide(F.sum("delays"), F.sum("n_delays")).alias("avg_arr_delay")))
+
+
+def flight_table_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the delivered files one by one, then report on every version of the table."""
+    state = new_work_dir(spark, "flight-versions")
+    incremental_merge(read_table(spark, tables_dir, FLIGHTS), state)
+    return merge_history(spark, f"{state}/table")
+
+
 # ---------------------------------------------------------------- delivery checks
 
 def first_deliveries(flights: DataFrame) -> DataFrame:
@@ -208,12 +174,15 @@ def flight_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("_first.line_no").alias("first_line_no"), F.col("_last.line_no").alias("last_line_no"))
 
 
+def file_month() -> tuple[Column, Column]:
+    """Year and month that a delivered file covers, from its name."""
+    return tuple(F.regexp_extract("source_file", r"ontime_(\d{4})_(\d{2})", i).try_cast("int") for i in (1, 2))
+
+
 def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered file: rows, rows of an earlier month than the file, largest lag."""
     f = read_table(spark, tables_dir, FLIGHTS)
-    file_year = F.regexp_extract("source_file", r"ontime_(\d{4})_(\d{2})", 1).try_cast("int")
-    file_month = F.regexp_extract("source_file", r"ontime_(\d{4})_(\d{2})", 2).try_cast("int")
-    lag = month_index(file_year, file_month) - month_index()
+    lag = month_index(*file_month()) - month_index()
     return f.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(lag > 0, True)).alias("n_late"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrack.operators.crediting import play_amount, song_totals
+from skytrack.operators.graph import connected_components
 from skytrack.operators.ranking import top_k
 from skytrack.session import new_work_dir
 from skytrack.sources import delimited
@@ -114,3 +115,39 @@ def music_tsv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 read_table(spark, tables_dir, ARTIST_TAGS),
                                 new_work_dir(spark, "music-tsv"))
     return back[PLAYS]
+
+
+def same_recordings(tracks: DataFrame) -> DataFrame:
+    """(song_id, group_id) for songs that share an artist and a title with another song.
+
+    Titles compare in lower case and without outer white space; null and blank titles match nothing.
+    A song with several tracks ties their titles together, over any number of steps. ``group_id`` is
+    the smallest song_id of the group.
+    """
+    title = F.lower(F.regexp_replace("title", r"(?U)^\s+|\s+$", "")).alias("title")
+    named = tracks.select("song_id", "artist_id", title).where("title <> ''").distinct()
+    first = named.groupBy("artist_id", "title").agg(F.min("song_id").alias("b"), F.max("song_id").alias("top")).where("top > b")
+    links = named.join(first, ["artist_id", "title"]).select(F.col("song_id").alias("a"), "b").distinct()
+    return connected_components(links).select(F.col("node").alias("song_id"), F.col("component").alias("group_id"))
+
+
+def duplicate_song_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recordings split over several song ids, with the plays of each song and of the whole group."""
+    groups = same_recordings(read_table(spark, tables_dir, TRACKS))
+    totals = song_totals(read_table(spark, tables_dir, PLAYS)).select("song_id", "listen_count")
+    songs = groups.join(totals, "song_id", "left").withColumn("listen_count", F.coalesce("listen_count", F.lit(0)))
+    whole = songs.groupBy("group_id").agg(F.count("*").alias("n_songs"), F.sum("listen_count").alias("group_listen_count"))
+    return songs.join(whole, "group_id").select("song_id", "group_id", "n_songs", "listen_count", "group_listen_count")
+
+
+def album_listen_through(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per album of two or more songs: its listeners, and the share of them who played every song."""
+    songs = (read_table(spark, tables_dir, TRACKS).where("release <> ''")
+             .select("artist_id", "release", "song_id").distinct())
+    albums = songs.groupBy("artist_id", "release").agg(F.count("*").alias("n_songs")).where("n_songs > 1")
+    played = read_table(spark, tables_dir, PLAYS).select("user_id", "song_id").distinct()
+    listened = (played.join(songs.join(albums, ["artist_id", "release"]), "song_id")
+                .groupBy("artist_id", "release", "user_id").agg((F.count("*") == F.max("n_songs")).alias("whole"))
+                .groupBy("artist_id", "release").agg(F.count("*").alias("n_listeners"), F.count_if("whole").alias("n_complete")))
+    found = albums.join(listened, ["artist_id", "release"], "left").na.fill(0, ["n_listeners", "n_complete"])
+    return found.withColumn("complete_share", F.try_divide("n_complete", "n_listeners"))

@@ -70,6 +70,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a step's result once and read it back: later steps, and retries after a lost
+    executor, start from the files instead of computing the step again."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder.
 
@@ -81,24 +89,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop-supported filesystem."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file (a commit marker) on any Hadoop-supported filesystem."""
-    hpath, fs = _fs(spark, path)
-    fs.create(hpath, True).close()
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole or not at all: under another name, then renamed."""
+    folder, _, name = path.rpartition("/")
+    unfinished = f"{folder}/.{name}.tmp"
+    hpath, fs = _fs(spark, unfinished)
+    out = fs.create(hpath, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    move(spark, unfinished, path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -45,9 +45,3 @@ def write_text_lines(df: DataFrame, path: str, column: str = "line", mode: str =
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
-
-
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write an intermediate result as Parquet and continue from what was written."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)

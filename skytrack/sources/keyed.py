@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skytrack.functions.text import field_at, parse_double, parse_int
 from skytrack.sources.flight_lines import keyed_lines
-from skytrack.sources.versions import read_current, write_version
+from skytrack.sources.versions import read_version, write_version
 
 # Typed columns stored beside the raw fields, by 0-based field position.
 TYPED_KEYED_COLUMNS = {
@@ -53,7 +53,7 @@ def load_keyed_table(lines: DataFrame, target: str) -> None:
 def scan_keyed_table(spark: SparkSession, target: str, equals: Mapping[str, object] | None = None,
                      columns: list[str] | None = None) -> DataFrame:
     """Rows of the keyed table passing every column = value test (pushed to the scan)."""
-    df = read_current(spark, target)
+    df = read_version(spark, target)
     for c, v in (equals or {}).items():
         df = df.where(F.col(c) == F.lit(v))
     return df.select(*columns) if columns else df

@@ -8,7 +8,7 @@ from skytrack.plans.genres import top_genres_since_2000
 from skytrack.plans.ingest import merge_file, merged_flights, validated_load
 from skytrack.sources.flight_lines import classify_lines
 from skytrack.sources.keyed import load_keyed_table, scan_keyed_table
-from skytrack.sources.versions import read_current
+from skytrack.sources.versions import read_appended, read_version, version_parts, write_version
 from skytrack.tables import FLIGHT_LINES, FLIGHTS, read_table
 from tests.conftest import tables
 
@@ -35,7 +35,7 @@ def test_every_line_is_good_or_quarantined(spark, tmp_path):
     good, bad = str(tmp_path / "good"), str(tmp_path / "bad")
     for _ in range(2):  # the second run replaces the first
         quarantine = validated_load(lines, good, bad)
-        rows = read_current(spark, good)
+        rows = read_version(spark, good)
         assert rows.where("year is null or month is null").isEmpty()
         assert sorted(r.line_no for r in rows.select("line_no").union(quarantine.select("line_no")).collect()) == sorted(
             r.line_no for r in lines.select("line_no").collect())
@@ -58,3 +58,31 @@ def test_a_repeated_merge_changes_nothing(spark, tmp_path):
     merge_file(spark, flights, direct, 0)
     got, expected = (merged_flights(spark, t) for t in (table, direct))
     assert got.count() == expected.count() and got.exceptAll(expected.select(got.columns)).isEmpty()
+
+
+def test_half_written_versions_are_never_read(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = spark.createDataFrame([(1, "007", None), (2, None, 5)], "id int, code string, month int")
+    write_version(rows, table, ["code"])
+    # A stop in the middle of the next write: rows without a list, and a list that was never renamed.
+    half = tmp_path / "table" / "data" / "version=000000001-stopped" / "code=9"
+    rows.select("id", "month").write.parquet(str(half))
+    (tmp_path / "table" / "versions" / ".000000001-stopped.tmp").write_text("{")
+    assert sorted(map(tuple, read_version(spark, table).collect())) == [(1, "007", None), (2, None, 5)]
+    write_version(rows.where("id = 1"), table, ["code"], number=1)
+    write_version(rows.where("id = 2"), table, ["code"], number=1)  # already there
+    assert [tuple(r) for r in read_version(spark, table).collect()] == [(1, "007", None)]
+    assert read_version(spark, table, 0).count() == 2 and read_appended(spark, table).count() == 3
+    write_version(rows.limit(0), table, ["code"])
+    assert read_version(spark, table).schema == rows.schema and read_version(spark, table).isEmpty()
+
+
+def test_versions_share_untouched_partitions(spark, tmp_path):
+    table = str(tmp_path)
+    rows = spark.range(6).selectExpr("id", "id % 3 AS part")
+    write_version(rows, table, ["part"])
+    write_version(rows.where("id = 4").selectExpr("id * 10 AS id", "part"), table, ["part"], keep_rest=True)
+    assert sorted(r.id for r in read_version(spark, table).collect()) == [0, 2, 3, 5, 40]
+    assert sorted(r.id for r in read_version(spark, table, partitions=["part=1", "part=7"]).collect()) == [40]
+    shared = version_parts(spark, table).where("version = 1").orderBy("partition").collect()
+    assert [(r.partition, r.written) for r in shared] == [("part=0", 0), ("part=1", 1), ("part=2", 0)]
