@@ -11,7 +11,10 @@ Analyses that only need counts and means use the running sums of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,9 +23,9 @@ from skytrack.operators.connections import (
     best_onward_connection, connection_pairs, connection_summary,
     planned_connection_outcomes, three_leg_summary)
 from skytrack.operators.ranking import global_rank
-from skytrack.session import new_work_dir
+from skytrack.session import new_work_dir, stored
 from skytrack.sources import delimited
-from skytrack.sources.flight_lines import parse_lines
+from skytrack.sources.flight_lines import parse_lines, read_line_files
 from skytrack.tables import FLIGHT_LINES, FLIGHTS, read_table
 
 WINDOW = filters.DEFAULT_WINDOW
@@ -173,6 +176,33 @@ def two_leg_csv_job(lines: DataFrame, stage_dir: str, out_dir: str, origin: str
                       parts[1].try_cast("bigint").alias("n_pairs"))
 
 
+REQUEST_SCHEMA = T.StructType([
+    T.StructField("origin", T.StringType()), T.StructField("dest", T.StringType()),
+    T.StructField("start_month", T.IntegerType()), T.StructField("end_month", T.IntegerType()),
+    T.StructField("n_pairs", T.LongType()), T.StructField("avg_total_delay", T.DoubleType())])
+
+
+def two_leg_folder_job(spark: SparkSession, folder: str, requests: Sequence[tuple[str, str, int, int]],
+                       out_dir: str) -> DataFrame:
+    """Mean total delay of two-leg connections for routes and ranges of months, from a folder of CSV files.
+
+    A request is (origin, dest, first month, last month), months as 200706. The files are parsed once
+    for all requests. The result, a row per request with at least one pair, is written to ``out_dir`` as
+    tab-separated text and read back.
+    """
+    # Airports and months that no request asks for are left out before anything is stored.
+    asked = reduce(Column.__or__, [
+        ((F.col("origin") == origin) | (F.col("dest") == dest)) & filters.in_month_window(divmod(start, 100), divmod(end, 100))
+        for origin, dest, start, end in requests])
+    parsed = parse_lines(read_line_files(spark, folder), LINE_FIELDS, keep=())
+    legs = stored(filters.completed_legs(parsed, window=False).where(asked), "requested-legs")
+    means = [two_leg_mean_delay(legs, origin, dest, divmod(start, 100), divmod(end, 100)).select(
+        F.lit(origin).alias("origin"), F.lit(dest).alias("dest"), F.lit(start).alias("start_month"),
+        F.lit(end).alias("end_month"), "n_pairs", "avg_total_delay") for origin, dest, start, end in requests]
+    delimited.write_delimited(reduce(DataFrame.union, means).coalesce(1), out_dir)
+    return delimited.read_delimited(spark, out_dir, REQUEST_SCHEMA)
+
+
 def filter_first_two_leg(lines: DataFrame, origin: str = ORIGIN, dest: str = DEST,
                          start=WINDOW[0], end=WINDOW[1]) -> DataFrame:
     """Two loads of the lines, each filtered to its leg set before the join."""

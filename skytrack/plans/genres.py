@@ -19,7 +19,7 @@ from skytrack.operators.crediting import credited, song_totals
 from skytrack.operators.filters import year_range
 from skytrack.operators.pairs import shared_group_counts
 from skytrack.operators.ranking import global_rank, top_k, top_k_per_group
-from skytrack.session import new_work_dir
+from skytrack.session import new_work_dir, stored
 from skytrack.sources import catalog, delimited
 from skytrack.tables import (
     ARTIST_TAGS, ARTIST_TAGS_SCHEMA, PLAYS, PLAYS_SCHEMA, TRACKS, TRACKS_SCHEMA, read_table,
@@ -61,6 +61,44 @@ def top_genres(plays: DataFrame, tracks: DataFrame, artist_tags: DataFrame, lo:
     return top_k(totals, genre_order(), k).select("rank", "genre", "listen_count")
 
 
+READINGS_SCHEMA = T.StructType([
+    T.StructField("genre", T.StringType()),
+    T.StructField("rank_to_2010", T.IntegerType()), T.StructField("plays_to_2010", T.LongType()),
+    T.StructField("rank_since_2000", T.IntegerType()), T.StructField("plays_since_2000", T.LongType())])
+
+
+def compare_readings(plays: DataFrame, tracks: DataFrame, tags: DataFrame, k: int = 10) -> DataFrame:
+    """The first k genres of either reading of the 21st century, with rank and plays in both.
+
+    Plays are credited once, by release year; both readings are sums of those totals.
+    """
+    by_year = credited(plays, tracks, tags, _year_between(2000, None), keep_year=True)
+    totals = stored(by_year.groupBy("genre").agg(
+        F.sum(F.when(F.col("year") <= 2010, F.col("listen_count"))).alias("plays_to_2010"),
+        F.sum("listen_count").alias("plays_since_2000")), "genre-readings")
+    to_2010, since_2000 = (
+        global_rank(totals.where(f"plays_{name} is not null").select("genre", f"plays_{name}"),
+                    [F.desc(f"plays_{name}"), F.asc("genre")], f"rank_{name}") for name in ("to_2010", "since_2000"))
+    return (since_2000.join(to_2010, "genre", "left").where((F.col("rank_to_2010") <= k) | (F.col("rank_since_2000") <= k))
+            .select(READINGS_SCHEMA.names))
+
+
+def top_genres_from_folders(spark: SparkSession, folders: dict[str, str], result_dir: str,
+                            table: str = "top_genres_by_reading") -> DataFrame:
+    """``compare_readings`` over folders of headerless tab-separated text, stored in a result table.
+
+    ``folders`` names the folder of each music table. They are declared as external tables; the
+    result table is declared anew over ``result_dir``, a new folder, so a re-run replaces its rows.
+    """
+    names = catalog.declare_inputs(spark, "text", {
+        name: (folders[name], schema) for name, schema in
+        [(PLAYS, PLAYS_SCHEMA), (TRACKS, TRACKS_SCHEMA), (ARTIST_TAGS, ARTIST_TAGS_SCHEMA)]}, "csv", delimited.TAB_OPTIONS)
+    result = compare_readings(*(spark.table(names[n]) for n in (PLAYS, TRACKS, ARTIST_TAGS)))
+    catalog.replace_table(spark, table, READINGS_SCHEMA, result_dir)
+    catalog.insert_select(result, table)
+    return spark.table(table)
+
+
 # ---------------------------------------------------------------- (spark, tables_dir) jobs
 
 def top_genres_2000_to_2010(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ table current file by file, and report on repeated and late deliveries.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,34 +61,35 @@ def flight_csv_validated_load(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- keyed merge, file by file
 
-def _merged_rows(df: DataFrame) -> DataFrame:
-    return latest_per_key(
-        df.select(*FLIGHT_KEY, "received_at", *MERGED_VALUE_COLUMNS),
-        FLIGHT_KEY, ["received_at", "line_no"])
-
-
 def merged_flights(spark: SparkSession, table_dir: str, version: int | None = None) -> DataFrame:
     """The keyed table as of a merge, by default the last one."""
     return read_version(spark, table_dir, version)
 
 
-def merge_file(spark: SparkSession, delivered: DataFrame, table_dir: str, merge: int,
-               label: str | None = None) -> None:
-    """Upsert one delivered file into the keyed table as merge number ``merge``.
+def merge_rows(rows: DataFrame, table_dir: str, merge: int, newest: Sequence[str], label: str | None = None) -> None:
+    """Upsert flight records into a keyed table as merge number ``merge``; the greatest ``newest`` wins a key.
 
-    The table is partitioned by year and month, which are part of the flight key, so a
-    file's records can only collide with rows in the months it carries. Those months are
-    read, merged with the file and written anew; the new version takes over the others as
-    they are. A merge that was already committed is not repeated.
+    The table is partitioned by year and month, which are part of the flight key, so new
+    records can only collide with those of the months they carry. Those months are read,
+    merged and written anew; the new version takes over the others as they are. A merge that
+    was already committed is not repeated.
     """
+    spark = rows.sparkSession
     done = version_numbers(spark, table_dir)
     if merge in done:
         return
-    incoming = delivered.select(*FLIGHT_KEY, "received_at", *MERGED_VALUE_COLUMNS)
     if earlier := [n for n in done if n < merge]:
-        months = [partition_name(r.asDict()) for r in delivered.select("year", "month").distinct().collect()]
-        incoming = incoming.unionByName(read_version(spark, table_dir, max(earlier), months))
-    write_version(_merged_rows(incoming), table_dir, ["year", "month"], merge, keep_rest=True, label=label)
+        months = [partition_name(r.asDict()) for r in rows.select("year", "month").distinct().collect()]
+        rows = rows.unionByName(read_version(spark, table_dir, max(earlier), months))
+    write_version(latest_per_key(rows, FLIGHT_KEY, newest), table_dir, ["year", "month"], merge,
+                  keep_rest=True, label=label)
+
+
+def merge_file(spark: SparkSession, delivered: DataFrame, table_dir: str, merge: int,
+               label: str | None = None) -> None:
+    """Upsert one delivered file into the keyed flights table."""
+    merge_rows(delivered.select(*FLIGHT_KEY, "received_at", *MERGED_VALUE_COLUMNS), table_dir, merge,
+               ["received_at", "line_no"], label)
 
 
 def incremental_merge(flights: DataFrame, state_dir: str, max_files: int | None = None) -> DataFrame:

@@ -37,12 +37,13 @@ def top_artists_by_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_song = song_totals(plays).select("song_id", "listen_count")
     totals = (per_song.join(song_artists, "song_id")
               .groupBy("artist_id").agg(F.sum("listen_count").cast("bigint").alias("listen_count")))
-    listeners = (plays.select("user_id", "song_id").distinct().join(song_artists, "song_id")
+    top = top_k(totals, [F.desc("listen_count"), F.asc("artist_id")], 10)
+    top_songs = song_artists.join(top.select("artist_id"), "artist_id")
+    listeners = (plays.join(top_songs, "song_id")
                  .select("artist_id", "user_id").distinct()
                  .groupBy("artist_id").agg(F.count(F.lit(1)).alias("n_listeners")))
     names = tracks.groupBy("artist_id").agg(
         F.min(F.struct("track_id", "artist_name")).alias("_first"))
-    top = top_k(totals, [F.desc("listen_count"), F.asc("artist_id")], 10)
     return (top.join(listeners, "artist_id").join(names, "artist_id")
             .select(F.col("rank").cast("int").alias("rank"), "artist_id",
                     F.col("_first.artist_name").alias("artist_name"), "listen_count",

@@ -31,9 +31,10 @@ def external_table(spark: SparkSession, name: str, schema: T.StructType, locatio
 
 
 def declare_inputs(spark: SparkSession, prefix: str,
-                   tables: dict[str, tuple[str, T.StructType]]) -> dict[str, str]:
+                   tables: dict[str, tuple[str, T.StructType]], fmt: str = "parquet",
+                   options: dict[str, str] | None = None) -> dict[str, str]:
     """External tables ``<prefix>_<name>`` for each (location, schema); returns their names."""
-    return {name: external_table(spark, f"{prefix}_{name}", schema, location)
+    return {name: external_table(spark, f"{prefix}_{name}", schema, location, fmt, options)
             for name, (location, schema) in tables.items()}
 
 

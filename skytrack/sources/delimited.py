@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 _NO_QUOTE = {"quote": "", "escape": "", "ignoreLeadingWhiteSpace": "false",
              "ignoreTrailingWhiteSpace": "false"}
 
+# The same for tables declared over headerless tab-separated text.
+TAB_OPTIONS = {"sep": "\t", "header": "false", "mode": "PERMISSIVE", **_NO_QUOTE}
+
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists") -> None:
     """Headerless delimited text; a null becomes an empty field."""

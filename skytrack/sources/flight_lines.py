@@ -107,10 +107,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", rejection_reason(F.col("line"), F.col("rec"), F.col("n_fields")))
 
 
-def good_rows(classified: DataFrame) -> DataFrame:
+def good_rows(classified: DataFrame, keep=("line_no", "source_file")) -> DataFrame:
     """Typed rows of the lines that pass validation."""
     return classified.where(F.col("reason").isNull()).select(
-        "line_no", "source_file", *[typed_field(F.col("rec"), c) for c in TYPED_COLUMNS])
+        *keep, *[typed_field(F.col("rec"), c) for c in TYPED_COLUMNS])
 
 
 def quarantine_rows(classified: DataFrame) -> DataFrame:
