@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytrack.llm.packing_plan import plan_packing
-from skytrack.llm.storage import stored
 from skytrack.llm.words import utf8
+from skytrack.session import stored
 from skytrack.tables import read_table
 
 CAPACITY = 4096
 END_ID = 1
-CACHED_WORDS = 500_000
-RANK_BUCKETS = 1024
+CACHED_WORDS = 200_000
+RANKED_TOGETHER = 4096  # pieces of one length that a window ranks, about
 
 _tokenizers: dict[int, "WordTokens"] = {}
 _TAILS = b".,;:!?#$%&*|()[]-+=<>/"
@@ -49,8 +49,16 @@ class WordTokens:
         self.ends = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.ends[i] = token.endswith("</w>")
+        self.added = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
 
+    def _split(self, text: bytes) -> list[bytes]:
+        """Words in lower case, but for those that would then read as one of the added tokens."""
+        lower = text.lower()
+        if not any(t in lower for t in self.added):
+            return lower.split()
+        return [w if any(t in low for t in self.added) else low for w in text.split() for low in [w.lower()]]
+
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
@@ -72,8 +80,9 @@ class WordTokens:
 
     def texts(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each text; words are separated by ASCII white space."""
-        split = [t.lower().split() for t in texts]
-        new = set().union(*split).difference(self.known)
+        split = [self._split(t) for t in texts]
+        words = set().union(*split)
+        new = words.difference(self.known)
         if new:
             stems = {}
             for w in new:
@@ -85,10 +94,8 @@ class WordTokens:
             self._learn([p for p in parts if p not in self.known], fresh)
             for w, (stem, tail) in stems.items():
                 fresh[w] = (fresh.get(stem) or self.known[stem]) + (fresh.get(tail) or self.known[tail])
-            if len(self.known) + len(fresh) > CACHED_WORDS:
-                known = {**self.known, **fresh}
-                yield from (b"".join([known[w] for w in words]) for words in split)
-                return
+            if len(self.known) + len(fresh) > CACHED_WORDS:  # keep what these texts use
+                self.known = {w: self.known[w] for w in words.difference(new)}
             self.known.update(fresh)
         known = self.known
         yield from (b"".join([known[w] for w in words]) for words in split)
@@ -147,8 +154,10 @@ def _places(rules: np.ndarray):
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length``; few sequences, no gaps."""
-    bucket = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_BUCKETS))
-    pieces = stored(pieces.withColumn("bucket", bucket), "pieces")
+    pieces = stored(pieces, "pieces")
+    # Any length may be that of most pieces, so the number of buckets grows with all of them.
+    buckets = pieces.count() // RANKED_TOGETHER + 1
+    pieces = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
     sizes = pieces.groupBy("length", "bucket").agg(F.count("*").alias("n"))
     before = sizes.withColumn("before", F.sum("n").over(Window.partitionBy("length").orderBy("bucket")) - F.col("n"))
     counts = np.zeros(capacity + 1, np.int64)
