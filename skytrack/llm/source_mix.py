@@ -9,7 +9,9 @@ mapped through the cumulative shares, give each source its slots evenly spread,
 r-th slot of a source takes its r-th block. Whoever stops reading anywhere has seen the
 sources close to their shares.
 
-The schedule has a fixed number of slots, so its table stays small at any corpus size.
+The schedule has a fixed number of slots, so its table stays small at any corpus size. A source
+too small for any of them gets one behind the last. What a source gives are the words of its
+blocks that have a slot; a block is as long as the source's target divided by its slots.
 Null and empty texts have size 0 and are never taken; a null source is a source of its own;
 repeated rows are documents of their own.
 """
@@ -23,7 +25,7 @@ from skytrack.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLOTS = 1 << 16
-HASH_BUCKETS = 4096
+TOGETHER = 4096  # documents that a window runs over, about
 
 
 def word_count(text) -> F.Column:
@@ -68,7 +70,10 @@ def _schedule(targets: DataFrame, slots: int) -> DataFrame:
         F.lit(None).cast("string").alias("key"))
     # At most one row per slot and source passes through these windows.
     found = edges.union(points).withColumn(
-        "key", F.last("key", ignorenulls=True).over(Window.orderBy("u", "slot"))).where("slot >= 0")
+        "key", F.last("key", ignorenulls=True).over(Window.orderBy("u", "slot"))).where("slot >= 0").drop("u")
+    without = targets.where("target > 0").join(found, "key", "left_anti").select(
+        (F.row_number().over(order) + slots - 1).cast("long").alias("slot"), "key")
+    found = found.unionByName(without)
     return found.select("key", "slot", (F.row_number().over(
         Window.partitionBy("key").orderBy("slot")) - 1).cast("long").alias("block"))
 
@@ -90,7 +95,7 @@ def mix_sources(df: DataFrame, weights: DataFrame, id_col: str = "doc_id", text_
                      F.col(f"`{source_col}`").cast("string").alias("source"),
                      word_count(F.col(f"`{text_col}`")).alias("size"),
                      F.xxhash64(F.lit(seed), F.col(f"`{id_col}`")).alias("place"))
-    docs = docs.withColumn("key", key).withColumn("piece", F.pmod("place", F.lit(HASH_BUCKETS))).drop("source")
+    docs = docs.withColumn("key", key).withColumn("piece", F.pmod("place", F.lit(df.count() // TOGETHER + 64))).drop("source")
     pieces = docs.groupBy("key", "piece").agg(F.sum("size").alias("piece_size"))
     pieces = pieces.withColumn("before", F.sum("piece_size").over(Window.partitionBy("key").orderBy("piece"))
                                - F.col("piece_size"))
@@ -98,13 +103,14 @@ def mix_sources(df: DataFrame, weights: DataFrame, id_col: str = "doc_id", text_
     targets = _targets(totals.join(weights.select(key.alias("key"), "weight"), "key"), max_passes)
     plan = _schedule(targets, slots)
     targets = (targets.join(plan.groupBy("key").agg(F.count("*").alias("n_slots")), "key", "left")
-               .withColumn("unit", F.greatest(F.lit(1), F.ceil(F.sum("target").over(Window.partitionBy()) / slots))))
+               .withColumn("unit", F.col("target") / F.col("n_slots")))
 
     inside = Window.partitionBy("key", "piece").orderBy("place", "size")
     placed = (docs.join(pieces.join(targets, "key").drop("piece_size"), ["key", "piece"])
               .withColumn("start", F.col("before") + F.sum("size").over(
                   inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")))
-    left = F.round("target").cast("long") - F.col("start")  # words the target leaves for this document
+    # Words from here to the end of the source's last block.
+    left = F.coalesce(F.round(F.col("n_slots") * F.col("unit")), F.lit(0)).cast("long") - F.col("start")
     words = [F.greatest(F.lit(0), F.least("size", left - p * F.col("source_size"))).cast("long")
              for p in range(max_passes)]
     placed = placed.withColumn("by_pass", F.array(*words)).withColumn(
@@ -127,4 +133,5 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the mix takes, beside its source's size and target."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     mixed = mix_sources(docs, cycled_weights(docs), keep=["doc_id"])
-    return mixed.where("pass = 0").select("row.doc_id", "size", "source_size", "target", "taken")
+    return mixed.where("pass = 0").select("row.doc_id", "size", "source_size", "target", "taken",
+                                         F.when(F.col("words") > 0, F.col("slot")).alias("slot"))
