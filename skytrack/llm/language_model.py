@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrack.llm.quality_model import fold
-from skytrack.llm.storage import stored
 from skytrack.llm.words import Words, chunks, utf8
+from skytrack.session import stored
 from skytrack.tables import read_table
 
 HEAD = 1022  # words with a class of their own
@@ -189,11 +189,10 @@ def score_texts(df: DataFrame, train: Column, id_col: str = "doc_id", text_col:
     Returns doc_id, train, n_tokens, n_known (tokens that training texts hold), train_tokens, base_score (log10
     probability by smoothed word frequencies alone) and score (by the model).
     """
-    spark = df.sparkSession
-    bits = max(6, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length())
     docs = df.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.coalesce(train, F.lit(False)).alias("train"),
                      F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text"))
     size, texts = docs.agg(F.sum(F.octet_length("text")), F.count_if("train")).first()
+    bits = max(6, int((size or 0) // GROUP_BYTES).bit_length())  # a bucket of words stays the same size on larger input
     docs = docs.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(int((size or 0) // GROUP_BYTES) + 1)).cast("int"))
     counts = stored(docs.groupBy("part").applyInArrow(_group_counts(bits), _COUNTS)
                     .groupBy("bucket").applyInArrow(_corpus_counts, _COUNTS), "word-counts")

@@ -35,13 +35,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrack.llm.components import connected_components
-from skytrack.llm.storage import stored
 from skytrack.llm.words import Words, chunks, distinct_per_text, mix, utf8
+from skytrack.operators.graph import connected_components
+from skytrack.session import stored
 from skytrack.tables import read_table
 
 BATCH_SHINGLES = 2_000_000
 BLOCK_SHINGLES = 2_000_000
+BUCKET_BYTES = 8 << 20  # text of the corpus per bucket of inverted lists
 PILOTS = 64
 
 _POSTINGS = "bucket int, batch long, head binary, body binary"
@@ -159,10 +160,11 @@ def _sets(table: pa.Table) -> pa.Table:
 
 def shingle_sets(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Per row: id, set size, a 128-bit set fingerprint and the shingles other rows hold too."""
-    spark = df.sparkSession
-    bits = max(6, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length())
     docs = df.select(F.col(f"`{id_col}`").cast("long").alias("id"),
                      F.col(f"`{text_col}`").cast("string").alias("text"))
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # A bucket of inverted lists stays the same size on larger input, and so do its chance collisions.
+    bits = max(6, int(total // BUCKET_BYTES).bit_length())
     lists = docs.where("id is not null").mapInArrow(_inverted_lists(bits), _POSTINGS)
     answers = lists.groupBy("bucket").applyInArrow(_frequencies, _POSTINGS)
     return answers.groupBy("batch").applyInArrow(_sets, _SETS)

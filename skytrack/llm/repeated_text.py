@@ -35,13 +35,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrack.llm.words import RangeHasher, chunks, utf8
+from skytrack.llm.words import RangeHasher, chunks, gram_hashes, utf8
 from skytrack.tables import read_table
 
 LENGTH = 100
 GRAM = 32  # bytes under the rolling hash
 GROUP_BYTES = 8 << 20
-TEXT_BYTES = 1 << 20  # dictionary text hashed together
+BUCKET_BYTES = 8 << 20  # text of the corpus per bucket of triggers
+TEXT_BYTES = 1 << 19  # dictionary text hashed together
 HOT_TRIGGER = 200_000
 
 _ENTRY = "bucket int, part int, kind int, a binary, b binary, c binary, d binary"
@@ -65,7 +66,6 @@ class Phrases:
     def __init__(self, texts: list[bytes], length: int, repeats: bool = False):
         self.data = np.frombuffer(b"".join(texts), np.uint8)
         self.offsets = np.concatenate(([0], np.cumsum([len(t) for t in texts]))).astype(np.int64)
-        self.hasher = None
         if len(self.data) < length:
             self.trigger = np.zeros(0, np.uint64)
             self.owner = self.start = self.count = np.zeros(0, np.int64)
@@ -73,8 +73,7 @@ class Phrases:
             return
         gram = min(GRAM, length)
         width = length - gram + 1
-        self.hasher = RangeHasher(self.data)
-        grams = self.hasher.fixed(gram)
+        grams = gram_hashes(self.data, gram)
         least = _sliding(np.minimum, grams, width)
         inside = np.zeros(len(self.data) + 1, np.int8)
         sizes = np.diff(self.offsets)
@@ -186,7 +185,7 @@ def _dictionary(bits: int, length: int):
         kinds, blobs = answers["kind"].to_pylist(), answers["a"].to_pylist()
         shared, hot = (np.unique(np.concatenate([np.zeros(0, np.uint64)] + [
             np.frombuffer(x, np.uint64) for x, k in zip(blobs, kinds) if k == kind])) for kind in (_SHARED, _HOT))
-        rows, known = [], []
+        rows = []
         for at, some in chunks(texts):
             p = Phrases(some, length, repeats=True)
             often = np.isin(p.trigger, hot)
@@ -199,11 +198,10 @@ def _dictionary(bits: int, length: int):
                 where = np.stack([ids[doc[i]], doc[i], local[i], count[i], p.inner[pick][i]])
                 rows.append(_entry(b, part, _PHRASES, p.trigger[pick][i], where.astype(np.int64), text))
             if often.any():
-                known.append((at, p, np.flatnonzero(often)))
                 n = p.count[often]
                 first = np.repeat(p.start[often] - np.cumsum(n) + n, n) + np.arange(n.sum())
                 owner = np.repeat(p.owner[often], n)
-                strings = p.hasher(first, first + length)
+                strings = RangeHasher(p.data)(first, first + length)
                 where = np.stack([ids[at + owner], at + owner, first - p.offsets[owner]])
                 # Only the first of equal strings can be the corpus's first; the rest are repeats.
                 _, lead = np.unique(strings, return_index=True)
@@ -357,13 +355,12 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    spark = df.sparkSession
-    # Several buckets per task, so that a bucket's part of the dictionary stays small in memory.
-    bits = max(6, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2)
     keep = [c for c in df.columns if c != text_col] if keep is None else keep
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     total = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
     groups = int(total // GROUP_BYTES) + 1
+    # A bucket's part of the dictionary stays the same size on larger input.
+    bits = max(6, int(total // BUCKET_BYTES).bit_length())
     docs = df.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
                      F.col(f"`{id_col}`").cast("long").alias("id"), text.alias("text"))
     docs = docs.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int"))

@@ -15,28 +15,40 @@ import pyarrow as pa
 
 SEPARATORS = b" \t\n\x0b\x0c\r"
 SHINGLE = 5
-CHUNK_BYTES = 1 << 20  # texts hashed together; bounds the temporary arrays
+CHUNK_BYTES = 1 << 19  # texts hashed together; bounds the temporary arrays
 
 _IS_SEP = np.zeros(256, bool)
 _IS_SEP[list(SEPARATORS)] = True
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+_PRIME = (1 << 31) - 1
+_BASES = (1_103_515_245, 1_812_433_253)  # two hashes modulo the prime, taken together
 _STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                    0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3],
                   np.uint64)
-_powers = {}
+_powers: dict[int, np.ndarray] = {}
+
+
+def _blocks(n: int, size: int = 1 << 13) -> Iterator[tuple[int, int]]:
+    """Stretches short enough for their arrays to stay in the processor's cache."""
+    return ((a, min(a + size, n)) for a in range(0, n, size))
+
+
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """x modulo the prime 2**31 - 1, for x below 2**63."""
+    x = (x & np.uint64(_PRIME)) + (x >> np.uint64(31))
+    x = (x & np.uint64(_PRIME)) + (x >> np.uint64(31))
+    return np.where(x == np.uint64(_PRIME), np.uint64(0), x)
 
 
 def _power_table(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64, kept for the next call."""
+    """base**0 .. base**(n-1) modulo the prime, kept for the next call."""
     table = _powers.get(base)
     if table is None or len(table) < n:
-        size = max(n, CHUNK_BYTES + 1)
-        table = np.full(size, base, np.uint64)
-        table[0] = 1
-        _powers[base] = table = np.cumprod(table, dtype=np.uint64)
-        if size > 4 * CHUNK_BYTES:
-            del _powers[base]  # one very long text must not hold memory for good
+        table, size = np.ones(1, np.uint64), max(n, CHUNK_BYTES + 1)
+        while len(table) < size:
+            step = np.uint64(pow(base, len(table), _PRIME))
+            table = np.concatenate((table, _reduced(table[:size - len(table)] * step)))
+        if size <= 4 * CHUNK_BYTES:  # one very long text must not hold memory for good
+            _powers[base] = table
     return table
 
 
@@ -51,25 +63,49 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 class RangeHasher:
-    """Hashes of any byte range of a buffer, equal for equal bytes wherever they stand."""
+    """Hashes of any byte range of a buffer, equal for equal bytes wherever they stand.
+
+    Ranges are polynomials in their bytes modulo a prime, at two points, so different texts
+    meet by chance only, however regular they are.
+    """
 
     def __init__(self, data: np.ndarray):
-        values = data.astype(np.uint64)
-        values += np.uint64(1)
-        values *= _power_table(_BASE, len(data) + 1)[:len(data)]
-        self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(values, out=self._sums[1:])
-        self._inverse = _power_table(_INVERSE, len(data) + 1)
+        self._sums, self._inverse = [], []
+        for base in _BASES:
+            powers, sums = _power_table(base, len(data) + 1), np.zeros(len(data) + 1, np.uint64)
+            for a, b in _blocks(len(data)):
+                values = data[a:b].astype(np.uint64)
+                values += np.uint64(1)
+                values *= powers[a:b]
+                sums[a + 1:b + 1] = _reduced(values)
+            np.cumsum(sums, out=sums)
+            self._sums.append(sums)
+            self._inverse.append(_power_table(pow(base, -1, _PRIME), len(data) + 1))
+
+    def _joined(self, ranges) -> np.ndarray:
+        high, low = (_reduced(((total & np.uint64(_PRIME)) + (total >> np.uint64(31))) * inverse) for total, inverse in ranges)
+        high <<= np.uint64(31)
+        high |= low
+        return mix(high)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
-
-    def fixed(self, length: int) -> np.ndarray:
-        """Hash of the ``length`` bytes from every position that has so many."""
-        n = len(self._sums) - length
-        h = self._sums[length:] - self._sums[:n]
-        h *= self._inverse[:n]
-        return mix(h)
+        return self._joined((s[ends] - s[starts], i[starts]) for s, i in zip(self._sums, self._inverse))
+
+
+def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from every position that has so many, for short lengths.
+
+    Quick, for choosing places in a text; equal hashes alone don't prove equal bytes.
+    """
+    out = np.empty(len(data) - length + 1, np.uint64)
+    for a, b in _blocks(len(out)):
+        h, done = data[a:b + length - 1].astype(np.uint64) + np.uint64(1), 1
+        while done < length:
+            step = min(done, length - done)
+            h = h[:-step] * _STEPS[done.bit_length() % len(_STEPS)] + h[step:]
+            done += step
+        out[a:b] = mix(h)
+    return out
 
 
 def utf8(column: pa.Array) -> list[bytes]:

@@ -97,6 +97,25 @@ def test_repeats_equal_brute_force(corpus, hot_trigger):
     assert got == expected
 
 
+def test_regular_words_do_not_collide(spark):
+    # Two words of 1,024 letters that differ everywhere, built so that simple polynomial hashes agree.
+    a, b = "a", "b"
+    for _ in range(10):
+        a, b = a + b, b + a
+    docs = spark.createDataFrame([(1, a), (2, b), (3, a)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()} == {1: 1, 2: 2, 3: 1}
+
+
+def test_every_source_has_a_slot(spark):
+    rows = [(i, "w " * 400, "large") for i in range(60)] + [(99, "only", "small"), (100, None, "none")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mix_sources(df, cycled_weights(df), slots=64).where("words > 0").collect()
+    assert {r.row.source for r in mixed} == {"large", "small"} and all(r.slot is not None for r in mixed)
+    # A source's stream follows its slots.
+    stream = [r.slot for r in sorted((r for r in mixed if r.row.source == "large"), key=lambda r: (r["pass"], r.slot))]
+    assert stream == sorted(stream) and len(set(stream)) > 30
+
+
 def test_mix_meets_its_targets(corpus):
     rows, df = corpus
     mixed = mix_sources(df, cycled_weights(df))
@@ -142,6 +161,21 @@ def test_packing_keeps_every_token(corpus):
     assert len(sequences) <= 1.05 * -(-sum(p.length for p in pieces) // 256)
 
 
+def test_added_tokens_are_read_as_written(spark, monkeypatch):
+    from tokenizers import Tokenizer
+
+    from skytrack.llm import packing
+
+    monkeypatch.setattr(packing, "CACHED_WORDS", 3)
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    texts = ["<|ENDOFTEXT|>", "<|endoftext|>", "One <|EndOfText|> two", "x<|startoftext|>Y, Two", "one ONE İx it's 42nd!!", "<| a |>"]
+    words = packing.WordTokens(tokenizer.to_str())
+    for _ in range(2):
+        got = [np.frombuffer(ids, np.uint32).tolist() for ids in words.texts([t.encode() for t in texts])]
+        assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(words.known) < 60
+
+
 @pytest.mark.parametrize("n", [0, 1, 7, 3000])
 def test_plan_places_every_length_once(n):
     lengths = np.minimum(np.random.default_rng(n).lognormal(5, 1.3, n).astype(int) + 1, 1024)
@@ -174,3 +208,32 @@ def test_empty_tables(spark, tmp_path):
     assert pack_pieces(token_pieces(empty, default_tokenizer())).isEmpty()
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archive(write_archive(pages, str(tmp_path)), str(tmp_path)).isEmpty()
+
+
+def test_pipeline_stages(spark, tmp_path):
+    rng = random.Random(3)
+
+    def prose(n):
+        return " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n)) + "."
+
+    passage, one = prose(40), prose(80)
+    texts = {1: one, 2: one + " End.", 3: prose(60) + "\n" + passage, 4: prose(50) + "\n" + passage, 5: "too short",
+             6: None, 7: "Home | About | Contact | Help\n" + prose(70)}
+    texts |= {i: prose(60) for i in range(10, 30)}
+    rows = [(i, t, "en", "web" if i % 2 else "books", len(t or "")) for i, t in texts.items()]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    seen = []
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = spark.createDataFrame(stage(spark, docs, str(tmp_path)).collect(), docs.schema)
+        assert docs.where("n_chars <> char_length(text)").isEmpty(), name
+        seen.append({r.doc_id: r.text for r in docs.collect()})
+    rules, near, repeats, mixed = seen
+    assert set(texts) - set(rules) == {5, 6} and rules[7] == texts[7].partition("\n")[2]
+    assert set(rules) - set(near) == {2}
+    assert set(repeats) == set(near) and passage in repeats[3] and passage not in repeats[4]
+    assert set(mixed) <= set(repeats)
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert packed.agg({"length": "sum"}).first()[0] > 0
+    assert packed.groupBy("sequence_id").agg({"length": "sum"}).where("`sum(length)` > 4096").isEmpty()
