@@ -67,3 +67,24 @@ def test_genre_listeners_within_five_percent(spark):
     est = {r.genre: r.n_listeners for r in genre_listeners_approx(spark, tables(SF)).collect()}
     assert est.keys() == exact.keys()
     assert all(abs(est[g] - exact[g]) <= 0.05 * exact[g] for g in exact)
+
+
+def test_rolling_years_come_from_stored_summaries(spark):
+    from skytrack.plans.month_summaries import carrier_rolling_year_approx
+
+    values, aircraft = defaultdict(list), defaultdict(set)
+    f = read_table(spark, tables("odd"), FLIGHTS).where(
+        "cancelled = 0 AND diverted = 0 AND carrier IS NOT NULL AND arr_delay IS NOT NULL")
+    for r in f.select("carrier", "year", "month", "arr_delay", "tail_num").collect():
+        values[r.carrier, r.year * 12 + r.month].append(r.arr_delay)
+        aircraft[r.carrier, r.year * 12 + r.month].add(r.tail_num)
+    found = carrier_rolling_year_approx(spark, tables("odd"))
+    assert "flights.parquet" not in found._jdf.queryExecution().executedPlan().toString()
+    rows = found.collect()
+    assert {(r.carrier, r.year * 12 + r.month) for r in rows} == set(values)
+    for r in rows:
+        window = [(r.carrier, r.year * 12 + r.month - back) for back in range(12)]
+        delays = sorted(v for w in window for v in values.get(w, []))
+        tails = set().union(*(aircraft.get(w, set()) for w in window)) - {None}
+        assert r.n_flights == len(delays) and abs(r.n_aircraft - len(tails)) <= 0.05 * len(tails)
+        assert _within_rank(delays, r.p50, 0.5) and _within_rank(delays, r.p90, 0.9)
