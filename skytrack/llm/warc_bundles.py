@@ -11,7 +11,7 @@ Records with equal payloads are stored once: the one with the largest page id is
 Payloads smaller than ``min_revisit`` bytes are all responses.
 
 Null pages count as empty. Rows that repeat a page id keep a record each; with equal payloads
-they are both the response if theirs is the largest id. Rows without an id are archived and
+they are both the response if theirs is the largest id, and share a record id. Rows without an id are archived and
 read back with a null id, after all others in rank.
 """
 
@@ -51,6 +51,11 @@ def _clean(value: str) -> str:
     return re.sub(r"[\r\n]+", " ", value)
 
 
+def record_name(page_id, digest: str) -> str:
+    """The record id of a page's payload, which revisits elsewhere can work out too."""
+    return f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}:{digest}')}"
+
+
 def warc_record(record_id: str, page_id, url: str, payload: bytes, digest: str, refers_to) -> bytes:
     """One WARC/1.1 record; a revisit keeps the HTTP headers, which tell the payload's size."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
@@ -64,7 +69,7 @@ def warc_record(record_id: str, page_id, url: str, payload: bytes, digest: str,
         head.append(f"X-Page-ID: {page_id}")
     if revisit:
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                 f"WARC-Refers-To: <urn:page:{refers_to}>"]
+                 f"WARC-Refers-To: <{record_name(refers_to, digest)}>", f"X-Refers-To-Page-ID: {refers_to}"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
@@ -123,8 +128,24 @@ def seek_table(source) -> list[tuple[int, int]]:
     return out
 
 
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """The folder with its scheme, as Spark resolves it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return str(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path))
+
+
+def store_uri(folder: str) -> str:
+    """A qualified folder under the scheme that its store has outside Hadoop."""
+    scheme, _, path = folder.partition(":")
+    if scheme == "dbfs":  # mounted on every machine
+        return "file:///dbfs/" + path.lstrip("/")
+    if scheme == "file":
+        return "file:///" + path.lstrip("/")
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{path}"
+
+
 def _filesystem(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder) if ":" in folder else (fs.LocalFileSystem(), folder)
+    return fs.FileSystem.from_uri(store_uri(folder))
 
 
 def _archive(folder: str):
@@ -139,8 +160,9 @@ def _archive(folder: str):
                 if writer is None:
                     name = f"{uuid.uuid4().hex}.warc.zst"
                     writer = BundleWriter(store.open_output_stream(f"{root}/{name}", compression=None))
-                record_id = f"urn:uuid:{uuid.uuid4()}"
-                record = warc_record(record_id, i, url or "", payload, _digest(payload), refer)
+                digest = _digest(payload)
+                record_id = record_name(i, digest)
+                record = warc_record(record_id, i, url or "", payload, digest, refer)
                 rows.append((record_id, name, *writer.add(record), len(record)))
                 if writer.written >= BUNDLE_BYTES:
                     writer.close()
@@ -165,7 +187,7 @@ def write_archive(pages: DataFrame, folder: str, min_revisit: int = 0) -> DataFr
                 .select(F.struct("page_id", "digest").alias("key"), "refers_to").distinct())
     keyed = rows.withColumn("key", F.struct("page_id", F.unhex(F.sha1("html")).alias("digest")))
     return stored(keyed.join(revisits, "key", "left").select("page_id", "url", "html", "refers_to")
-                  .mapInArrow(_archive(folder), _INDEX), "warc-index")
+                  .mapInArrow(_archive(_qualified(pages.sparkSession, folder)), _INDEX), "warc-index")
 
 
 def _frames(folder: str, schema: str):
@@ -186,15 +208,15 @@ def _frames(folder: str, schema: str):
                     start, size = table[frame]
                     data, current = unpack.decompress(source.read_at(size, start)), (bundle, frame)
                 head, http, payload, _ = parse_record(data, offset)
-                page, refer = head.get("X-Page-ID"), head.get("WARC-Refers-To")
+                page, refer = head.get("X-Page-ID"), head.get("X-Refers-To-Page-ID")
                 size = int(re.search(rb"Content-Length: (\d+)", http)[1])
                 digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
                 if refer is None and (len(payload) != size or _digest(payload) != digest):
                     raise ValueError(f"damaged record {head['WARC-Record-ID']} in {bundle}")
                 rows.append((head["WARC-Record-ID"][1:-1], page and int(page), size, digest, head["WARC-Type"],
-                             refer and int(refer[len("<urn:page:"):-1]), None if refer else payload.decode())[:len(names)])
+                             refer and int(refer), refer and head["WARC-Refers-To"][1:-1], None if refer else payload.decode())[:len(names)])
             if rows:
-                types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string()]
+                types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.string()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
     return run
 
@@ -202,15 +224,15 @@ def _frames(folder: str, schema: str):
 def read_archive(index: DataFrame, folder: str, with_html: bool = True) -> DataFrame:
     """The records of an index, or of a part of it, read from their bundles."""
     schema = ("record_id string, page_id long, payload_bytes long, payload_digest string, record_type string, "
-              "refers_to long" + ", html string" * with_html)
+              "refers_to long, refers_record string" + ", html string" * with_html)
     return (index.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "offset")
-            .mapInArrow(_frames(folder, schema), schema))
+            .mapInArrow(_frames(_qualified(index.sparkSession, folder), schema), schema))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages, then describe every record as read back from the bundles."""
     folder = new_work_dir(spark, "warc")
-    store, root = _filesystem(folder)
+    store, root = _filesystem(_qualified(spark, folder))
     store.create_dir(root)
     index = write_archive(read_table(spark, tables_dir, "pages"), folder)
-    return read_archive(index, folder, with_html=False).drop("record_id")
+    return read_archive(index, folder, with_html=False).drop("record_id", "refers_record")

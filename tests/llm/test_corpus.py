@@ -15,7 +15,7 @@ from skytrack.llm.packing import default_tokenizer, pack_pieces, token_pieces
 from skytrack.llm.packing_plan import plan_packing
 from skytrack.llm.repeated_text import remove_repeats
 from skytrack.llm.source_mix import cycled_weights, mix_sources
-from skytrack.llm.warc_bundles import read_archive, write_archive
+from skytrack.llm.warc_bundles import read_archive, store_uri, write_archive
 
 SCHEMA = "doc_id long, text string, source string, id string, n int"
 
@@ -196,8 +196,17 @@ def test_archive_round_trip(spark, tmp_path):
         (1, "revisit", 3, None), (3, "response", None, "<p>one</p>"), (None, "revisit", 3, None), (2, "revisit", 5, None),
         (5, "response", None, ""), (4, "response", None, "é" * 700_000), (4, "response", None, "é" * 700_000),
         (7, "response", None, "é\r\n\r\nWARC/1.1")])
-    one = index.where(index.record_id == index.first().record_id)
-    assert read_archive(one, str(tmp_path)).count() == 1
+    records = {r.record_id: r for r in read_archive(index, str(tmp_path)).collect()}
+    for r in records.values():  # a revisit's target is found through the index
+        target = index.where(index.record_id == (r.refers_record or r.record_id))
+        found = read_archive(target, str(tmp_path)).collect()
+        assert found and all((f.record_type, f.page_id) == ("response", r.refers_to or r.page_id) for f in found)
+
+
+def test_schemes_of_common_stores():
+    folders = ["file:/tmp/a", "file:///tmp/a", "dbfs:/mnt/a", "s3a://bucket/a", "hdfs://host:9000/a"]
+    assert [store_uri(f) for f in folders] == [
+        "file:///tmp/a", "file:///tmp/a", "file:///dbfs/mnt/a", "s3://bucket/a", "hdfs://host:9000/a"]
 
 
 def test_empty_tables(spark, tmp_path):
