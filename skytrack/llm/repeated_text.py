@@ -32,10 +32,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrack.llm.words import RangeHasher, chunks, gram_hashes, utf8
+from skytrack.llm.words import RangeHasher, chunks, gram_hashes, mix, utf8
 from skytrack.tables import read_table
 
 LENGTH = 100
@@ -43,7 +44,7 @@ GRAM = 32  # bytes under the rolling hash
 GROUP_BYTES = 8 << 20
 BUCKET_BYTES = 8 << 20  # text of the corpus per bucket of triggers
 TEXT_BYTES = 1 << 19  # dictionary text hashed together
-HOT_TRIGGER = 200_000
+HOT_TRIGGER = 50_000
 
 _ENTRY = "bucket int, part int, kind int, a binary, b binary, c binary, d binary"
 _NAMES = [c.split()[0] for c in _ENTRY.split(", ")]
@@ -88,7 +89,8 @@ class Phrases:
         at = np.flatnonzero(new & inside)
         ends = np.searchsorted(np.flatnonzero(new | ~inside), at, "right")
         stops = np.append(np.flatnonzero(new | ~inside), len(least))[ends]
-        self.trigger, self.start, self.count = least[at], at, stops - at
+        # Smallest hashes lie close together; mixed again, they spread evenly over the buckets.
+        self.trigger, self.start, self.count = mix(least[at]), at, stops - at
         self.owner = np.searchsorted(self.offsets, at, "right") - 1
         if repeats:
             # A phrase with its trigger twice may repeat a string within itself.
@@ -231,7 +233,7 @@ def _repeats(length: int):
             return table
         found = []
         for kind in (_PHRASES, _STRINGS):
-            rows = [r for r in table.to_pylist() if r["kind"] == kind]
+            rows = table.filter(pc.equal(table["kind"], kind)).to_pylist()
             if not rows:
                 continue
             keys = np.concatenate([np.frombuffer(r["a"], np.uint64) for r in rows])
@@ -257,18 +259,24 @@ def _repeats(length: int):
             lead = np.flatnonzero(~late)
             _, at, several = np.unique(keys[lead], return_inverse=True, return_counts=True)
             lead = lead[(several[at] > 1) | (inner[lead] > 0)]
+            place = np.empty(len(keys), np.int64)
+            place[np.lexsort((start, doc, part, ids))] = np.arange(len(keys))
             for some in _whole_triggers(keys, lead, count):
-                i = np.repeat(some, count[some])
-                step, strings = [], []
+                some = some[np.argsort(place[some])]  # so that the strings come in corpus order
+                strings = np.empty(int(count[some].sum()), np.uint64)
+                done = 0
                 for lo, hi in _runs(count[some] + length - 1, TEXT_BYTES):
                     n = count[some[lo:hi]]
                     hasher = RangeHasher(np.frombuffer(b"".join([t[x:y] for t, x, y in (texts[j] for j in some[lo:hi])]), np.uint8))
-                    step.append(np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))
-                    first = step[-1] + np.repeat(np.cumsum(n + length - 1) - n - length + 1, n)
-                    strings.append(hasher(first, first + length))
-                step = np.concatenate(step)
-                again = _later(np.concatenate(strings), ids[i], part[i], doc[i], start[i] + step)
-                i, step = i[again], step[again]
+                    first = np.arange(n.sum()) + np.repeat(np.arange(len(n)) * (length - 1), n)
+                    strings[done:done + len(first)] = hasher(first, first + length)
+                    done += len(first)
+                order = np.argsort(strings, kind="stable")
+                same = strings[order]
+                again = np.sort(order[1:][same[1:] == same[:-1]])
+                ends = np.cumsum(count[some])
+                phrase = np.searchsorted(ends, again, "right")
+                i, step = some[phrase], again - (ends - count[some])[phrase]
                 found.append(np.stack(_merged_parts(part[i], doc[i], start[i] + step, start[i] + step + length)))
         if not found:
             return _table([])
@@ -296,7 +304,7 @@ def _merged_parts(part: np.ndarray, *ranges: np.ndarray) -> tuple[np.ndarray, ..
 
 
 def _whole_triggers(keys: np.ndarray, lead: np.ndarray, count: np.ndarray,
-                    limit: int = 500_000) -> Iterator[np.ndarray]:
+                    limit: int = 250_000) -> Iterator[np.ndarray]:
     """Phrases by whole triggers, with about ``limit`` strings at a time."""
     lead = lead[np.argsort(keys[lead], kind="stable")]
     total, first = np.cumsum(count[lead]), 0
