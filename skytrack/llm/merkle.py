@@ -4,15 +4,13 @@ Lines are paragraphs; long ones are cut after sentences. Sections are runs of pa
 that end at a paragraph whose own hash says so, so an edit moves no border beyond its
 own section. Each section hashes its paragraphs' hashes, and the root hashes the sections'.
 Equal roots mean equal texts; otherwise only sections with differing hashes are opened,
-which locates the edit and gives the share of paragraphs that two texts have in common.
+which locates the edit.
 
-A short text may have no paragraph that an edit leaves whole. It also gets a leaf for every two
-adjacent words, and two short texts are compared by these; an edit must leave two words in a row to be told from
-another text.
+A paragraph's leaves are phrases of a few words. Where one ends depends on its words alone, so texts of any length share
+the phrases that an edit left whole, and the share of phrases in common is how alike two texts are.
 
-A fingerprint is the tree as text: ``root:section=paragraph,paragraph;section=...``, for short texts followed by
-``|piece,piece...``. Each paragraph hash also covers the white space around it. Null and empty texts have one
-empty paragraph.
+A fingerprint is the tree as text: ``root:section=paragraph,paragraph;section=...``, where a paragraph is its phrases'
+hashes in a row. Phrases cover the white space after their words. Null and empty texts have one empty phrase.
 """
 
 from __future__ import annotations
@@ -21,6 +19,7 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,8 +29,12 @@ from skytrack.llm.words import utf8
 from skytrack.tables import read_table
 
 SECTION = 8  # paragraphs in a section, on average
-SHORT = 640  # characters; half of a longer text holds a whole paragraph
+LEAF = 6  # hex digits of a phrase's hash
 _PARAGRAPH = re.compile(r"[^\n]{1,160}?(?:[.!?;|]\s|\n|$)|[^\n]{1,160}(?:\s|$)|[^\n]{1,160}|\n", re.S)
+# A phrase ends, from its second word on, after a word whose last byte is odd. Long words, and scripts without
+# spaces, count as several words.
+_ODD = re.escape(bytes(range(1, 256, 2)))
+_PHRASE = re.compile(rb"\s*+\S{1,12}+\s*+(?:\S{1,12}+(?<![" + _ODD + rb"])\s*+)*+(?:\S{1,12}+\s*+)?+|\s++")
 
 
 def _hash(data: bytes, size: int) -> str:
@@ -43,70 +46,69 @@ def paragraphs(text: str) -> list[str]:
     return _PARAGRAPH.findall(text) or [""]
 
 
-def pieces(text: str) -> list[str]:
-    """Every two adjacent words; a single word is a piece itself."""
-    words = text.split()
-    return [f"{a} {b}" for a, b in zip(words, words[1:])] or words
+def phrases(paragraph: str) -> list[bytes]:
+    """The paragraph's bytes in order, cut after about every third word."""
+    return _PHRASE.findall(paragraph.encode("utf-8", "surrogatepass")) or [b""]
 
 
 def fingerprint(text: str) -> str:
-    sections, leaves = [], []
+    sections, inner = [], []
     for p in paragraphs(text):
-        leaves.append(_hash(p.encode("utf-8", "surrogatepass"), 5))
-        if int(leaves[-1][:4], 16) % SECTION == 0:
-            sections.append(leaves)
-            leaves = []
-    if leaves:
-        sections.append(leaves)
-    branches = [_hash(",".join(s).encode(), 6) for s in sections]
-    # The root covers the text itself too, so short paragraph hashes cannot make texts equal.
+        inner.append("".join(["%06x" % (crc32(x) & 0xFFFFFF) for x in phrases(p)]))
+        if crc32(inner[-1].encode()) % SECTION == 0:
+            sections.append(",".join(inner))
+            inner = []
+    if inner:
+        sections.append(",".join(inner))
+    branches = [_hash(s.encode(), 6) for s in sections]
+    # The root covers the text itself too, so short phrase hashes cannot make texts equal.
     root = _hash(",".join(branches).encode() + hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest(), 16)
-    tree = root + ":" + ";".join(f"{b}={','.join(s)}" for b, s in zip(branches, sections))
-    if len(text) > SHORT:
-        return tree
-    return tree + "|" + ",".join(_hash(p.encode("utf-8", "surrogatepass"), 4) for p in pieces(text))
+    return root + ":" + ";".join(f"{b}={s}" for b, s in zip(branches, sections))
 
 
-def _tree(print_: str) -> tuple[str, list[tuple[str, list[str]]]]:
-    root, _, rest = print_.partition("|")[0].partition(":")
-    return root, [(b, s.split(",")) for b, _, s in (x.partition("=") for x in rest.split(";"))]
+def _tree(print_: str) -> tuple[str, list[tuple[str, str]]]:
+    root, _, rest = print_.partition(":")
+    return root, [(b, s) for b, _, s in (x.partition("=") for x in rest.split(";"))]
+
+
+def _leaves(section: str) -> list[str]:
+    row = section.replace(",", "")
+    return [row[i:i + LEAF] for i in range(0, len(row), LEAF)]
 
 
 def likeness(a: str, b: str) -> float:
-    """Share of paragraphs, or of short texts' pieces, in common, 0 to 1; equal branches are not opened."""
+    """Share of phrases in common, 0 to 1; equal branches are not opened."""
     (root_a, one), (root_b, two) = _tree(a), _tree(b)
     if root_a == root_b:
         return 1.0
-    short = [Counter(x.partition("|")[2].split(",")) for x in (a, b)]
-    if "" not in short[0] and "" not in short[1]:
-        return 2 * (short[0] & short[1]).total() / (short[0].total() + short[1].total())
-    total = sum(len(s) for _, s in one) + sum(len(s) for _, s in two)
     same = Counter(x for x, _ in one) & Counter(x for x, _ in two)
-    common = 0
+    common = total = 0
     left = []
     for tree in (one, two):
-        skip, leaves = same.copy(), Counter()
-        for branch, s in tree:
+        skip, leaves = same.copy(), []
+        for branch, section in tree:
+            n = (len(section) - section.count(",")) // LEAF
+            total += n
             if skip[branch] > 0:
                 skip[branch] -= 1
-                common += len(s)
+                common += n
             else:
-                leaves.update(s)
-        left.append(leaves)
-    common += 2 * sum((left[0] & left[1]).values())
-    return common / total
+                leaves += _leaves(section)
+        left.append(Counter(leaves))
+    return (common + 2 * (left[0] & left[1]).total()) / total
 
 
 def changed_paragraphs(old: str, new: str) -> list[int]:
     """Positions of the new text's paragraphs that lie in differing sections and are not in the old text."""
     (_, one), (_, two) = _tree(old), _tree(new)
     branches = {b for b, _ in one}
-    leaves = {p for b, s in one for p in s}
+    known = {p for _, s in one for p in s.split(",")}
     out, at = [], 0
-    for branch, s in two:
+    for branch, section in two:
+        inner = section.split(",")
         if branch not in branches:
-            out += [at + i for i, p in enumerate(s) if p not in leaves]
-        at += len(s)
+            out += [at + i for i, p in enumerate(inner) if p not in known]
+        at += len(inner)
     return out
 
 
@@ -177,10 +179,11 @@ def compare_with_next(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     part = F.when(F.col("id").isNull(), F.lit(len(cuts) + 1)).otherwise(len(cuts) - _range_number(F.col("id"), cuts))
     docs = docs.withColumn("part", part.cast("int"))
     # One row per range: its first document also ends the range before it.
-    order = Window.orderBy("part")
-    firsts = docs.groupBy("part").agg(F.max(F.struct("id", "text")).alias("first"))
-    ends = firsts.select(F.coalesce(F.lag("part").over(order), F.max("part").over(Window.partitionBy())).alias("part"),
-                         F.col("first.id").alias("id"), F.col("first.text").alias("text"), F.lit(True).alias("guest"))
+    order = Window.orderBy("part")  # of range numbers alone
+    before = docs.select("part").distinct().select(
+        "part", F.coalesce(F.lag("part").over(order), F.max("part").over(Window.partitionBy())).alias("before"))
+    firsts = docs.groupBy("part").agg(F.max(F.struct("id", "text")).alias("first")).join(F.broadcast(before), "part")
+    ends = firsts.select(F.col("before").alias("part"), "first.id", "first.text", F.lit(True).alias("guest"))
     rows = docs.select("part", "id", "text", F.lit(False).alias("guest")).union(ends)
     return (rows.repartition("part").sortWithinPartitions("part", "guest", F.col("id").desc_nulls_last(), F.col("text").desc())
             .mapInArrow(_compare, _RESULT))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 import re
 import textwrap
 import zlib
@@ -99,6 +100,30 @@ def test_short_texts_keep_what_half_an_edit_leaves():
         assert merkle.likeness(mark, merkle.fingerprint(other)) == 0
 
 
+def _made_up_text(rng, n_chars):
+    words = (rng.choice(["al", "bor", "cedi", "dunam", "ewolka", "fi"]) + str(rng.randrange(900)) for _ in range(n_chars // 4 + 1))
+    return "".join(w + rng.choice([" ", " ", " ", ". ", "\n"]) for w in words)[:n_chars]
+
+
+def test_likeness_is_the_share_of_phrases_in_common():
+    rng = random.Random(8)
+    for size in (0, 1, 30, 400, 5000):
+        text = _made_up_text(rng, size)
+        assert b"".join(x for p in merkle.paragraphs(text) for x in merkle.phrases(p)) == text.encode()
+        for other in (merkle.edited(text, _made_up_text(rng, size)), text[size // 3:] + text, text[:size // 2], "", text):
+            a, b = (Counter(x for p in merkle.paragraphs(t) for x in merkle.phrases(p)) for t in (text, other))
+            expected = 2 * (a & b).total() / (a.total() + b.total())
+            assert merkle.likeness(merkle.fingerprint(text), merkle.fingerprint(other)) == pytest.approx(expected)
+
+
+def test_half_an_edit_counts_as_half_at_any_length():
+    rng = random.Random(9)
+    for size in (200, 400, 630, 650, 1500, 6000):
+        near = [merkle.likeness(merkle.fingerprint(t), merkle.fingerprint(merkle.edited(t, _made_up_text(rng, size))))
+                for t in (_made_up_text(rng, size) for _ in range(40))]
+        assert 0.42 < sum(near) / len(near) < 0.55
+
+
 def test_license_notices(odd):
     got = odd.select("doc_id", license_scan.license_matches(F.col("text")).alias("m")).collect()
     found = {r.doc_id: [m.license for m in r.m or []] for r in got}
