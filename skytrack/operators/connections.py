@@ -208,6 +208,15 @@ def three_leg_summary(first: DataFrame, middle: DataFrame, third: DataFrame) ->
             .where(F.col("n_trips") > 0))
 
 
+def pairs_in_order(firsts: DataFrame, seconds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``keys``: ``n_pairs``, the pairs with a greater ``t`` on the second side, by one running sum of counts ``n``."""
+    w = Window.partitionBy(*keys).orderBy("t", "first").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sides = [side.groupBy(*keys, "t").agg(F.sum("n").alias("n")).withColumn("first", F.lit(is_first))
+             for side, is_first in ((firsts, True), (seconds, False))]  # second sides of the same t come before
+    met = sides[0].union(sides[1]).withColumn("met", F.sum(F.when(F.col("first"), F.col("n"))).over(w))
+    return met.where("not first and met > 0").groupBy(*keys).agg(F.sum(F.col("n") * F.col("met")).alias("n_pairs"))
+
+
 def pairs_in_order_but_late(firsts: DataFrame, seconds: DataFrame, keys: Sequence[str], bits: int = 12) -> DataFrame:
     """Per ``keys``: ``n_late``, the pairs with a greater ``t`` but no greater ``u`` on the second side.
 

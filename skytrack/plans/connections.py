@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from skytrack.operators import filters
 from skytrack.operators.connections import (
     best_onward_connection, connection_pairs, connection_summary,
-    planned_connection_outcomes, three_leg_summary)
+    pairs_in_order, pairs_in_order_but_late, planned_connection_outcomes, three_leg_summary)
 from skytrack.operators.ranking import global_rank
 from skytrack.session import new_work_dir, stored
 from skytrack.sources import delimited
@@ -295,23 +295,27 @@ def connection_reliability(flights: DataFrame, origin: str = ORIGIN, dest: str =
                            start=WINDOW[0], end=WINDOW[1], limit: float = 30) -> DataFrame:
     """Per pair of carriers: connections, and the share with less than ``limit`` minutes of total delay.
 
-    Legs that agree in everything the result depends on are counted before the join.
+    Legs that agree in everything the result depends on are counted first. Each side then meets the carriers
+    of the other, not its legs: running sums count the pairs, and those that are too late, per pair of carriers.
     """
     legs = filters.completed_legs(flights, start, end).where(
         F.col("carrier").isNotNull() & F.col("arr_delay").isNotNull() & F.col("flight_date").isNotNull())
-    first = (filters.first_legs(legs, origin, dest)
-             .groupBy("flight_date", F.col("dest").alias("hub"), "arr_time",
-                      F.col("carrier").alias("first_carrier"), F.col("arr_delay").alias("first_delay"))
-             .agg(F.count("*").alias("first_n")))
-    second = (filters.second_legs(legs, origin, dest)
-              .groupBy("flight_date", F.col("origin").alias("hub"), "dep_time",
-                       F.col("carrier").alias("second_carrier"), F.col("arr_delay").alias("second_delay"))
-              .agg(F.count("*").alias("second_n")))
-    pairs = first.join(second, ["flight_date", "hub"]).where("dep_time > arr_time")
-    n = F.col("first_n") * F.col("second_n")
-    reliable = F.col("first_delay") + F.col("second_delay") < limit
-    return (pairs.groupBy("first_carrier", "second_carrier")
-            .agg(F.sum(n).alias("n_pairs"), F.sum(F.when(reliable, n).otherwise(0)).alias("n_reliable"))
+
+    def side(legs: DataFrame, hub: str, time: str, carrier: str, delay: Column) -> DataFrame:
+        # A pair is late when the second delay is at least what the first leaves of the limit: u2 <= u1.
+        return (legs.where(F.col(time).isNotNull())
+                .groupBy("flight_date", F.col(hub).alias("hub"), F.col(time).alias("t"), F.col("carrier").alias(carrier), delay.alias("u"))
+                .agg(F.count("*").alias("n")))
+
+    first = side(filters.first_legs(legs, origin, dest), "dest", "arr_time", "first_carrier", F.col("arr_delay") - limit)
+    second = side(filters.second_legs(legs, origin, dest), "origin", "dep_time", "second_carrier", -F.col("arr_delay"))
+    place, carriers = ["flight_date", "hub"], ["first_carrier", "second_carrier"]
+    firsts = first.join(second.select(*place, "second_carrier").distinct(), place)
+    seconds = second.join(first.select(*place, "first_carrier").distinct(), place)
+    late = pairs_in_order_but_late(firsts, seconds, [*place, *carriers]).groupBy(*carriers).agg(F.sum("n_late").alias("n_late"))
+    pairs = pairs_in_order(firsts, seconds, [*place, *carriers]).groupBy(*carriers).agg(F.sum("n_pairs").alias("n_pairs"))
+    reliable = F.col("n_pairs") - F.coalesce("n_late", F.lit(0))
+    return (pairs.join(late, carriers, "left").select(*carriers, "n_pairs", reliable.alias("n_reliable"))
             .withColumn("reliable_share", F.col("n_reliable") / F.col("n_pairs")))
 
 

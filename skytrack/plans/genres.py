@@ -248,13 +248,10 @@ def user_genre_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
     user's credited plays (genres with 0 plays add nothing; null when the total
     is 0). Built on the per-(user, genre) totals, a handful of rows per user.
     """
-    per_user = credited(*_music(spark, tables_dir), by_user=True)
-    totals = per_user.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_genres"), F.sum("listen_count").alias("_total"))
-    p = F.col("listen_count") / F.col("_total")
-    terms = per_user.join(totals, "user_id").select(
-        "user_id", "n_genres", "_total",
-        F.when((F.col("_total") > 0) & (F.col("listen_count") > 0), -p * F.log2(p)).alias("_h"))
-    return terms.groupBy("user_id", "n_genres", "_total").agg(F.sum("_h").alias("_entropy")).select(
-        "user_id", "n_genres", F.col("_total").cast("bigint").alias("listen_count"),
-        F.when(F.col("_total") > 0, F.coalesce(F.col("_entropy"), F.lit(0.0))).alias("entropy"))
+    # With c plays of a genre and a total of t: -sum c/t log2(c/t) = (log2(t) sum c - sum c log2 c) / t, in one pass.
+    plays = F.when(F.col("listen_count") > 0, F.col("listen_count"))
+    sums = credited(*_music(spark, tables_dir), by_user=True).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_genres"), F.sum("listen_count").cast("bigint").alias("listen_count"),
+        F.sum(plays).alias("_plays"), F.sum(plays * F.log2(plays)).alias("_logs"))
+    entropy = (F.log2("listen_count") * F.col("_plays") - F.col("_logs")) / F.col("listen_count")
+    return sums.select("user_id", "n_genres", "listen_count", F.when(F.col("listen_count") > 0, entropy).alias("entropy"))
