@@ -173,6 +173,35 @@ def test_quality_on_held_out_labels(spark, tables_dir):
     assert right > 0.95 * n
 
 
+def test_scores_add_up_to_the_models_probabilities(spark, monkeypatch):
+    """Every token's class given the one before it, and a word of the shared class its share of that class."""
+    train, trained, rng = language_model.train_log_bilinear, [], random.Random(3)
+    monkeypatch.setattr(language_model, "train_log_bilinear", lambda pairs: trained.append(train(pairs)) or trained[-1])
+    # More words than classes, so that some share one; counts differ, so that the frequent words are known.
+    counts = {f"w{i}": 3 if i < language_model.HEAD else 1 for i in range(language_model.HEAD + 40)}
+    words = [w for w, n in counts.items() for _ in range(n)]
+    rng.shuffle(words)
+    texts = [" ".join(words[i:i + 50]) for i in range(0, len(words), 50)] + ["w1 unseen w2", "", "w1050"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    learnt = len(texts) - 3
+    got = {r.doc_id: r.score for r in language_model.score_texts(df, F.col("doc_id") < learnt).collect()}
+    table = trained[0]
+
+    hashes = {w: int(Words([w.encode()], lower=True).hashes[0]) for t in texts for w in t.split()}
+    head = sorted((w for w in counts if counts[w] == 3), key=hashes.get)  # equal counts go by hash
+    classes = {w: i for i, w in enumerate(head)}
+    shared = sum(n + 1 for n in counts.values() if n == 1) + 1  # smoothed counts of its words and of the unseen one
+    for i, text in enumerate(texts):
+        before, expected = language_model.END, 0.0
+        for w in [*text.split(), None]:
+            now = language_model.END if w is None else classes.get(w, language_model.OTHER)
+            expected += table[before, now]
+            if now == language_model.OTHER:
+                expected += math.log10((counts.get(w, 0) + 1) / shared)
+            before = now
+        assert got[i] == pytest.approx(expected, abs=1e-3)
+
+
 def test_language_model(odd):
     got = {r.doc_id: r for r in language_model.score_texts(odd, F.col("doc_id") != 6).collect()}
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
