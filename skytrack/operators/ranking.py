@@ -13,6 +13,7 @@
 * ``positions_in_groups`` numbers rows inside their groups in a given order with
   range partitions, so a large group spans many tasks; ``next_in_group`` pairs
   each row with its successor through that numbering.
+* ``positions_of_values`` generates such numbers from counts where groups have few distinct values.
 """
 
 from __future__ import annotations
@@ -102,6 +103,23 @@ def positions_in_groups(df: DataFrame, group_by: Sequence[str], order_by: Sequen
             .drop("_pid", "_pos", "_start", "_off"))
 
 
+def positions_of_values(df: DataFrame, group_by: Sequence[str], value: str, block: int = 1 << 16) -> DataFrame:
+    """Group, ``position`` and ``value`` of each row when a group's rows are ordered by ``value``.
+
+    For few distinct values per group: rows of equal value are interchangeable, so they are counted, not moved, and
+    their positions are generated in blocks that spread over tasks however many rows one value has.
+    """
+    before = Window.partitionBy(*group_by).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    counts = df.groupBy(*group_by, value).agg(F.count(F.lit(1)).alias("_n"))
+    # The sum comes in a step of its own: Spark would explode before it otherwise.
+    placed = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    blocks = placed.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(block).cast("long"))).alias("_from"))
+    # A stated number of partitions: the few small rows would otherwise be merged into one task.
+    spread = blocks.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *group_by, value, "_from")
+    last = F.least(F.col("_from") + block, F.col("_n"))
+    return spread.select(*group_by, F.explode(F.sequence(F.col("_off") + F.col("_from") + 1, F.col("_off") + last)).alias("position"), value)
+
+
 def next_in_group(df: DataFrame, group_by: Sequence[str], order_by: Sequence,
                   carry: Sequence[str], prefix: str = "next_") -> DataFrame:
     """Each row with columns of the row after it in its group (rows without a next dropped).

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from skytrack.functions.expressions import key_part
 from skytrack.operators.dedup import latest_per_key
 from skytrack.operators.filters import filter_equals, require_fields
-from skytrack.operators.ranking import positions_in_groups
+from skytrack.operators.ranking import positions_of_values
 from skytrack.operators.series import fill_periods, period_stats, rounded_up_means, series_lines
 from skytrack.session import new_work_dir
 from skytrack.sources import delimited
@@ -129,7 +129,7 @@ def monthly_delay_pattern_keyed_job(spark: SparkSession, tables_dir: str) -> Dat
 def carrier_month_secondary_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each carrier's 2008 usable rows in numeric month order, with their positions."""
     kept = usable_for_pattern(read_table(spark, tables_dir, FLIGHTS)).select("carrier", "month")
-    return positions_in_groups(kept, ["carrier"], ["month"]).select("carrier", "position", "month")
+    return positions_of_values(kept, ["carrier"], "month")
 
 
 def carrier_month_delay_all_years(spark: SparkSession, tables_dir: str) -> DataFrame:

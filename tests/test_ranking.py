@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skytrack.operators.ranking import (
-    global_rank, next_in_group, positions_in_groups, top_k, top_k_per_group)
+    global_rank, next_in_group, positions_in_groups, positions_of_values, top_k, top_k_per_group)
 
 
 def _data(spark, n=600, seed=3):
@@ -82,3 +82,16 @@ def test_next_in_group_equals_lead_on_a_larger_table(spark):
     expected = legs.select("line", F.lead("line").over(order).alias("next_line")).where("next_line is not null")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).isEmpty()
+
+
+def test_positions_of_values_equal_a_sort(spark):
+    # One value holds most rows and fills several blocks, the last of them in full.
+    rows = [("a", 10)] * 12 + [("a", 2)] * 3 + [("b", 1)] + [("a", 3)] + [(None, 5)] * 4
+    expected = []
+    for group in ("a", "b", None):
+        values = sorted(v for g, v in rows if g == group)
+        expected += [(group, i, v) for i, v in enumerate(values, start=1)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    found = [tuple(r) for r in positions_of_values(df, ["g"], "v", block=4).collect()]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+    assert positions_of_values(df.limit(0), ["g"], "v").isEmpty()
