@@ -8,22 +8,29 @@ table current file by file, and report on repeated and late deliveries.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytrack.functions.expressions import month_index
 from skytrack.operators.dedup import earliest_per_key, latest_per_key, record_columns
 from skytrack.session import new_work_dir
+from skytrack.sources.deliveries import numbered, together
 from skytrack.sources.flight_lines import (
     TYPED_COLUMNS, classify_lines, good_rows, is_header, quarantine_rows, typed_field, with_record)
 from skytrack.sources.versions import (
-    NULL_PARTITION, partition_name, read_appended, read_version, version_numbers, version_parts, write_version)
+    partition_name, read_appended, read_version, version_numbers, version_parts, write_version)
 from skytrack.tables import DELIVERY_COLUMNS, FLIGHT_KEY, FLIGHT_LINES, FLIGHTS, read_table
 
 # Columns kept per key by the keyed flights table.
 MERGED_VALUE_COLUMNS = ["line_no", "flight_date", "arr_delay", "cancelled", "diverted"]
+NEWEST = ["received_at", "line_no"]
+
+MAX_COMMITS = 12  # of a feed that is merged whole
 
 
 # ---------------------------------------------------------------- parsing and validation
@@ -89,28 +96,60 @@ def merge_file(spark: SparkSession, delivered: DataFrame, table_dir: str, merge:
                label: str | None = None) -> None:
     """Upsert one delivered file into the keyed flights table."""
     merge_rows(delivered.select(*FLIGHT_KEY, "received_at", *MERGED_VALUE_COLUMNS), table_dir, merge,
-               ["received_at", "line_no"], label)
+               NEWEST, label)
+
 
+def merge_deliveries(rows: DataFrame, table_dir: str, files: Sequence[Row]) -> None:
+    """Upsert consecutive delivered files into the keyed table at once, as one merge per file.
 
-def incremental_merge(flights: DataFrame, state_dir: str, max_files: int | None = None) -> DataFrame:
+    ``rows`` have their file's number as ``merge``. Stored are the records that replaced another or were new, with
+    the merge that brought them, so the table can be read as of every merge (``flights_as_of``). Records can only
+    collide with those of the months they carry; only these are read. One commit publishes all the merges.
+    """
+    spark, last = rows.sparkSession, files[-1].delivery
+    done = version_numbers(spark, table_dir)
+    if last in done:
+        return
+    rows = latest_per_key(rows.select(*FLIGHT_KEY, "merge", "received_at", *MERGED_VALUE_COLUMNS), [*FLIGHT_KEY, "merge"], NEWEST)
+    if done:
+        months = [F.col("year").eqNullSafe(r.year) & F.col("month").eqNullSafe(r.month)
+                  for r in rows.select("year", "month").distinct().collect()]
+        rows = rows.unionByName(read_appended(spark, table_dir).drop("version").where(reduce(Column.__or__, months, F.lit(False))))
+    # A record has one row per merge at most.
+    before = Window.partitionBy(*FLIGHT_KEY).orderBy("merge").rowsBetween(Window.unboundedPreceding, -1)
+    stored = F.max(F.struct(*NEWEST)).over(before)
+    changes = rows.withColumn("stored", stored).where(
+        (F.col("merge") >= files[0].delivery) & (F.col("stored").isNull() | (F.struct(*NEWEST) > F.col("stored")))).drop("stored")
+    write_version(changes, table_dir, ["year", "month"], last, label=json.dumps([[f.delivery, f.source_file] for f in files]))
+
+
+def flights_as_of(spark: SparkSession, table_dir: str, merge: int | None = None) -> DataFrame:
+    """The keyed table that ``merge_deliveries`` writes, as of a merge, by default the last one."""
+    rows = read_appended(spark, table_dir).drop("version")
+    return latest_per_key(rows if merge is None else rows.where(F.col("merge") <= merge), FLIGHT_KEY, NEWEST)
+
+
+def incremental_merge(flights: DataFrame, state_dir: str, max_files: int | None = None, commits: int = MAX_COMMITS) -> DataFrame:
     """Merge delivered files, oldest first, into ``state_dir/table``; resumable.
 
-    The feed is split once by file, so that each merge reads only its own file. Every merge
-    is a version of the table, labelled with the file's name; a restart goes on with the files
-    that no version names. ``max_files`` stops after that many merges, as a stopped job would.
+    The feed is split once, so that each commit reads only its own files. Every file is a merge of its own, recorded
+    with the file's name; a restart goes on after the last one. A feed of many files merges several per commit, to
+    need about ``commits`` of them. ``max_files`` stops after that many merges, as a stopped job would.
     """
     spark, table_dir, split = flights.sparkSession, f"{state_dir}/table", f"{state_dir}/deliveries"
-    write_version(flights, split, ["source_file"], number=0)
+    if not version_numbers(spark, split):
+        deliveries = numbered(flights)
+        size = together(deliveries.agg(F.max("delivery")).first()[0] or 1, commits)
+        write_version(deliveries.withColumn("step", F.floor((F.col("delivery") - 1) / size).cast("int")), split, ["step"], number=0)
     deliveries = read_version(spark, split)
+    merged = max(version_numbers(spark, table_dir), default=0)
     # One row per delivered file.
-    order = [r.source_file for r in deliveries.groupBy("source_file").agg(F.min("received_at").alias("first"))
-             .orderBy("first", "source_file").collect()]
-    merged = version_numbers(spark, table_dir)
-    done = {r.label for r in version_parts(spark, table_dir).select("label").distinct().collect()} if merged else set()
-    pending = [f for f in order if f not in done][:max_files]
-    for number, name in enumerate(pending, len(merged) + 1):
-        merge_file(spark, deliveries.where(F.col("source_file") == name), table_dir, number, name)
-    return merged_flights(spark, table_dir).select(*FLIGHT_KEY, *MERGED_VALUE_COLUMNS)
+    files = deliveries.select("step", "delivery", "source_file").distinct().where(F.col("delivery") > merged).orderBy("delivery").collect()
+    for step, found in groupby(files[:max_files], key=lambda f: f.step):
+        group = list(found)
+        rows = deliveries.where((F.col("step") == step) & F.col("delivery").between(group[0].delivery, group[-1].delivery))
+        merge_deliveries(rows.withColumn("merge", F.col("delivery")), table_dir, group)
+    return flights_as_of(spark, table_dir).select(*FLIGHT_KEY, *MERGED_VALUE_COLUMNS)
 
 
 def flights_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,27 +160,24 @@ def flights_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame
 def merge_history(spark: SparkSession, table_dir: str) -> DataFrame:
     """What each merge did to the keyed table, read back from its versions.
 
-    Versions share the months that a merge didn't touch, so every stored month is read
-    once: its totals count for all versions that list it, and its records are compared
-    with the same keys in the month's version before.
+    Every stored record is read once and compared with the same flight's record before it. What a
+    merge added to the table's totals is summed up over the merges, one row each.
     """
-    compared = ["flight_date", "arr_delay", "cancelled", "diverted"]
-    rows = read_appended(spark, table_dir)
-    values = F.struct(*compared)
-    before = F.lag(values).over(Window.partitionBy(*FLIGHT_KEY).orderBy("version"))  # a row per version at most
-    changes = (rows.select("version", "year", "month", "arr_delay", values.alias("now"), before.alias("before"))
-               .groupBy(F.col("version").alias("written"), "year", "month").agg(
-                   F.count("*").alias("n"), F.count("arr_delay").alias("n_delays"), F.sum("arr_delay").alias("delays"),
-                   F.count_if(F.col("before").isNull()).alias("new"),
-                   F.count_if(F.col("before").isNotNull() & ~F.col("before").eqNullSafe(F.col("now"))).alias("changed")))
-    folder = F.concat(*[F.concat(F.lit(text), F.coalesce(F.col(c).cast("string"), F.lit(NULL_PARTITION)))
-                        for text, c in (("year=", "year"), ("/month=", "month"))])
-    own = F.col("written") == F.col("version")
-    return (version_parts(spark, table_dir).join(changes.withColumn("partition", folder), ["written", "partition"])
-            .groupBy("version", F.col("label").alias("source_file")).agg(
-                F.sum("n").alias("n_flights"), F.sum(F.when(own, F.col("new")).otherwise(0)).alias("n_new"),
-                F.sum(F.when(own, F.col("changed")).otherwise(0)).alias("n_changed"),
-                F.try_divide(F.sum("delays"), F.sum("n_delays")).alias("avg_arr_delay")))
+    values = F.struct("flight_date", "arr_delay", "cancelled", "diverted")
+    before = F.lag(values).over(Window.partitionBy(*FLIGHT_KEY).orderBy("merge"))  # a row per merge at most
+    delay, old = F.coalesce("arr_delay", F.lit(0.0)), F.coalesce("before.arr_delay", F.lit(0.0))
+    is_new = F.col("before").isNull()
+    changes = (read_appended(spark, table_dir).select(*FLIGHT_KEY, "merge", "arr_delay", values.alias("now"), before.alias("before"))
+               .groupBy("merge").agg(
+                   F.count_if(is_new).alias("n_new"), F.count_if(~is_new & ~F.col("before").eqNullSafe(F.col("now"))).alias("n_changed"),
+                   (F.count("arr_delay") - F.count("before.arr_delay")).alias("n_delays"), F.sum(delay - old).alias("delays")))
+    names = F.explode(F.from_json("label", "array<array<string>>")).alias("file")
+    files = version_parts(spark, table_dir).select("label").distinct().select(names).select(
+        F.col("file")[0].cast("int").alias("merge"), F.col("file")[1].alias("source_file"))
+    so_far = Window.orderBy("merge")  # one row per delivered file
+    return (files.join(changes, "merge", "left").fillna(0, ["n_new", "n_changed"]).select(
+        F.col("merge").alias("version"), "source_file", F.sum("n_new").over(so_far).alias("n_flights"), "n_new", "n_changed",
+        F.try_divide(F.sum("delays").over(so_far), F.sum("n_delays").over(so_far)).alias("avg_arr_delay")))
 
 
 def flight_table_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,3 +77,14 @@ def test_jobs_run_from_text_files(spark, tmp_path):
     columns = ["row_key", "fields"]
     assert _rows(scan_keyed_table(spark, str(tmp_path / "from-files"), columns=columns)) == _rows(
         scan_keyed_table(spark, str(tmp_path / "from-table"), columns=columns))
+
+
+def test_every_merged_file_is_a_version_whatever_the_commits(spark, tmp_path):
+    from skytrack.plans.ingest import flights_as_of, merge_history
+    from skytrack.sources.versions import version_numbers
+    flights = read_table(spark, tables("sf0.001"), FLIGHTS)
+    single, few = str(tmp_path / "single"), str(tmp_path / "few")
+    assert _rows(incremental_merge(flights, single, commits=1000)) == _rows(incremental_merge(flights, few, commits=3))
+    assert len(version_numbers(spark, f"{few}/table")) <= 3
+    assert _rows(merge_history(spark, f"{single}/table")) == _rows(merge_history(spark, f"{few}/table"))
+    assert _rows(flights_as_of(spark, f"{single}/table", 7)) == _rows(flights_as_of(spark, f"{few}/table", 7))
