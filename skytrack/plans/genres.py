@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytrack.functions.expressions import safe_ratio
-from skytrack.operators.crediting import credited, song_totals
+from skytrack.operators.crediting import credited, join_songs, song_totals
 from skytrack.operators.filters import year_range
 from skytrack.operators.pairs import shared_group_counts
 from skytrack.operators.ranking import global_rank, top_k, top_k_per_group
@@ -161,7 +161,7 @@ def _user_song_genres(plays, tracks, tags) -> DataFrame:
     sg = (tracks.select("song_id", "artist_id")
           .join(tags.where(F.col("genre").isNotNull()).select("artist_id", "genre"), "artist_id")
           .select("song_id", "genre").distinct())
-    return user_songs.join(sg, "song_id").select("user_id", "genre").distinct()
+    return join_songs(user_songs, sg, plays).select("user_id", "genre").distinct()
 
 
 def genre_distinct_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
