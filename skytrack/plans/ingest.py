@@ -29,6 +29,8 @@ from skytrack.tables import DELIVERY_COLUMNS, FLIGHT_KEY, FLIGHT_LINES, FLIGHTS,
 # Columns kept per key by the keyed flights table.
 MERGED_VALUE_COLUMNS = ["line_no", "flight_date", "arr_delay", "cancelled", "diverted"]
 NEWEST = ["received_at", "line_no"]
+# Columns that a merge takes from a delivery.
+MERGED_COLUMNS = [*FLIGHT_KEY, "received_at", *MERGED_VALUE_COLUMNS]
 
 MAX_COMMITS = 12  # of a feed that is merged whole
 
@@ -95,7 +97,7 @@ def merge_rows(rows: DataFrame, table_dir: str, merge: int, newest: Sequence[str
 def merge_file(spark: SparkSession, delivered: DataFrame, table_dir: str, merge: int,
                label: str | None = None) -> None:
     """Upsert one delivered file into the keyed flights table."""
-    merge_rows(delivered.select(*FLIGHT_KEY, "received_at", *MERGED_VALUE_COLUMNS), table_dir, merge,
+    merge_rows(delivered.select(*MERGED_COLUMNS), table_dir, merge,
                NEWEST, label)
 
 
