@@ -140,7 +140,7 @@ def incremental_merge(flights: DataFrame, state_dir: str, max_files: int | None
     """
     spark, table_dir, split = flights.sparkSession, f"{state_dir}/table", f"{state_dir}/deliveries"
     if not version_numbers(spark, split):
-        deliveries = numbered(flights)
+        deliveries = numbered(flights.select("source_file", *MERGED_COLUMNS))
         size = together(deliveries.agg(F.max("delivery")).first()[0] or 1, commits)
         write_version(deliveries.withColumn("step", F.floor((F.col("delivery") - 1) / size).cast("int")), split, ["step"], number=0)
     deliveries = read_version(spark, split)

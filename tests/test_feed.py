@@ -88,3 +88,13 @@ def test_every_merged_file_is_a_version_whatever_the_commits(spark, tmp_path):
     assert len(version_numbers(spark, f"{few}/table")) <= 3
     assert _rows(merge_history(spark, f"{single}/table")) == _rows(merge_history(spark, f"{few}/table"))
     assert _rows(flights_as_of(spark, f"{single}/table", 7)) == _rows(flights_as_of(spark, f"{few}/table", 7))
+
+
+def test_deliveries_to_merge_are_split_with_the_columns_that_a_merge_takes(spark, tmp_path):
+    from skytrack.plans.ingest import MERGED_COLUMNS
+    from skytrack.sources.versions import read_version
+    names = ["source_file", *MERGED_COLUMNS, "origin_city"]
+    kinds = {"source_file": "string", "year": "int", "month": "int", "received_at": "timestamp", "line_no": "long"}
+    flight = spark.range(1).select(*[F.lit("1970" if c == "received_at" else "1").cast(kinds.get(c, "string")).alias(c) for c in names])
+    assert incremental_merge(flight, str(tmp_path)).count() == 1
+    assert set(read_version(spark, str(tmp_path / "deliveries")).columns) - {"_first"} == {*names[:-1], "delivery", "step"}
