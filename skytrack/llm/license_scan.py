@@ -8,9 +8,9 @@ size. The same bound applies to their lengths in characters.
 Passages are a text's lines, its blocks between blank lines, the whole text, and windows
 as long as a template, so that a notice is found inside a sentence or a longer text too. A
 window is laid where the text holds an anchor, one of the template's longest word pairs, in the
-place that the anchor has in the template. A notice has so many anchors that no passage can be
-like it without one of them; longer templates have a dozen. Texts without any anchor
-are done after one look at their pairs. Of windows that overlap, the best counts, and a window
+place that the anchor has in the template. A template has so many anchors that no passage can be
+like it without one of them. Windows are laid only for templates of which the text holds enough
+pairs; most texts are done after one look at theirs. Of windows that overlap, the best counts, and a window
 inside a passage already found for the same licence does not count again.
 
 Everything is one expression per row, without a shuffle. Null and empty texts match
@@ -31,8 +31,8 @@ from skytrack.tables import read_table
 
 MIN_DICE = 0.75
 
-ANCHORS = 12  # per template, at most
-NEAR = 16  # windows to each side that a window is compared with
+LONG = 250  # word pairs; only texts of some length can hold a longer template
+NEAR = [16, 64, 256, 1024, 4096]  # how many windows may start within another, in steps
 
 
 def _gnu_header(name: str, version: str) -> str:
@@ -119,7 +119,7 @@ class _Template:
         self.name, self.length, self.n_words, self.n_pairs = name, len(text), len(words), len(often)
         self.pairs = _strings(sorted(often))
         enough = len(often) - math.ceil(ratio * len(often)) + 1  # a passage that is alike has one of so many
-        chosen = sorted(often, key=lambda p: (often[p] > 1, -len(p), p))[:min(enough, ANCHORS)]
+        chosen = sorted(often, key=lambda p: (often[p] > 1, -len(p), p))[:enough]
         self.anchors = {p: pairs.index(p) for p in chosen}
 
 
@@ -137,20 +137,40 @@ def _word_pairs(words: Column) -> Column:
                       lambda a, b: F.concat_ws(" ", a, b))
 
 
+def _held_templates(pairs: Column, known: list[_Template], ratio: float) -> Column:
+    """The templates of which a text holds enough pairs for a passage that is alike: (first, anchors, n).
+
+    ``first`` and ``anchors`` tell which of all templates' anchors are its own, ``n`` its words.
+    """
+    entries, first = {}, 1
+    for t in known:
+        held = F.size(F.array_intersect(pairs, t.pairs)) >= t.n_pairs * ratio
+        entries[t] = F.when((F.size(pairs) >= t.n_pairs * ratio) & held, F.struct(
+            F.lit(first).alias("first"), F.lit(len(t.anchors)).alias("anchors"), F.lit(t.n_words).alias("n")))
+        first += len(t.anchors)
+    short = [t for t in known if t.n_pairs <= LONG]
+    anchors = _strings(sorted({a for t in short for a in t.anchors}))
+    long = [entries[t] for t in known if t.n_pairs > LONG]
+    found = F.when(F.arrays_overlap(pairs, anchors), F.array(*[entries[t] for t in short], *long))
+    if long:
+        shortest = min(t.n_pairs for t in known if t.n_pairs > LONG)
+        found = found.when(F.size(pairs) >= shortest * ratio, F.array(*long))
+    return F.filter(found, lambda t: t.isNotNull())
+
+
 def _windows(text: Column, known: list[_Template]) -> Column:
     """Where templates could lie in the text, by the anchors that it holds: (at, passage, words, pairs)."""
-    places: dict[str, set[tuple[int, int]]] = {}
-    for t in known:
-        for pair, offset in t.anchors.items():
-            places.setdefault(pair, set()).add((offset, t.n_words))
-    table = F.create_map(*[x for pair, found in sorted(places.items()) for x in (
-        F.lit(pair), F.array(*[F.struct(F.lit(o).alias("offset"), F.lit(n).alias("n")) for o, n in sorted(found)]))])
-    hits = F.filter(F.transform(text["pairs"], lambda p, i: F.struct(p.alias("pair"), i.alias("i"))),
-                    lambda h: F.array_contains(text["anchors"], h["pair"]))
-    spans = F.array_distinct(F.flatten(F.transform(hits, lambda h: F.transform(
-        F.element_at(table, h["pair"]),
-        lambda e: F.struct(F.greatest(h["i"] - e["offset"], F.lit(0)).alias("at"), e["n"].alias("n"))))))
-    return F.transform(spans, lambda s: F.struct(
+    anchors = _strings([a for t in known for a in t.anchors])
+    offsets = _strings([str(o) for t in known for o in t.anchors.values()]).cast("array<int>")
+
+    def spans(t: Column) -> Column:
+        own = F.slice(anchors, t["first"], t["anchors"])
+        hits = F.filter(F.transform(text["pairs"], lambda p, i: F.struct(F.array_position(own, p).cast("int").alias("k"), i.alias("i"))),
+                        lambda h: h["k"] > 0)
+        return F.transform(hits, lambda h: F.struct(
+            F.greatest(h["i"] - F.get(offsets, t["first"] + h["k"] - 2), F.lit(0)).alias("at"), t["n"].alias("n")))
+
+    return F.transform(F.array_distinct(F.flatten(F.transform(text["held"], lambda t: F.array_distinct(spans(t))))), lambda s: F.struct(
         s["at"].alias("at"), F.array_join(F.slice(text["words"], s["at"] + 1, s["n"]), " ").alias("passage"),
         F.slice(text["words"], s["at"] + 1, s["n"]).alias("words"),
         F.array_distinct(F.slice(text["pairs"], s["at"] + 1, s["n"] - 1)).alias("pairs")))
@@ -164,8 +184,15 @@ def _best_windows(found: Column) -> Column:
         better = F.struct(v["best"]["worse"], -v["n"], v["at"]) < F.struct(w["best"]["worse"], -w["n"], w["at"])
         return better & (shared > 0) & ((2 * shared >= w["n"]) | (v["best"]["license"] == w["best"]["license"]))
 
-    return F.transform(F.array(F.array_sort(found)), lambda ws: F.filter(ws, lambda w, i: ~F.exists(
-        F.slice(ws, F.greatest(i + 1 - NEAR, F.lit(1)), 2 * NEAR + 1), lambda v: beaten(w, v))))[0]
+    def near(ws: Column) -> Column:
+        """In order of their starts, no two windows further apart than this overlap."""
+        enough = F.filter(F.array(*map(F.lit, NEAR)), lambda k: F.size(F.filter(
+            ws, lambda w, i: F.get(ws, i + k)["at"] < w["at"] + w["n"])) == 0)
+        return F.coalesce(F.get(enough, F.lit(0)), F.size(ws))
+
+    sorted_windows = F.transform(F.array(F.array_sort(found)), lambda ws: F.struct(ws.alias("all"), near(ws).alias("near")))
+    return F.transform(sorted_windows, lambda s: F.filter(s["all"], lambda w, i: ~F.exists(
+        F.slice(s["all"], F.greatest(i + 1 - s["near"], F.lit(1)), 2 * s["near"] + 1), lambda v: beaten(w, v))))[0]
 
 
 def license_matches(text: Column, templates: dict[str, list[str]] = TEMPLATES, min_dice: float = MIN_DICE) -> Column:
@@ -176,7 +203,6 @@ def license_matches(text: Column, templates: dict[str, list[str]] = TEMPLATES, m
     ratio = min_dice / (2 - min_dice)
     known = [_Template(name, t, ratio) for name, texts in sorted(templates.items()) for t in texts]
     fewest = min(t.n_pairs for t in known) * ratio
-    anchors = _strings(sorted({a for t in known for a in t.anchors}))
 
     def score(passage: Column, t: _Template) -> Column:
         pairs = passage["pairs"]
@@ -209,8 +235,8 @@ def license_matches(text: Column, templates: dict[str, list[str]] = TEMPLATES, m
     # One-element arrays name a value that later steps use several times.
     paired = F.transform(F.array(_words(text)), lambda w: F.struct(w.alias("words"), _word_pairs(w).alias("pairs")))
     anchored = F.filter(F.transform(paired, lambda t: F.struct(
-        t["words"].alias("words"), t["pairs"].alias("pairs"), F.array_intersect(t["pairs"], anchors).alias("anchors"))),
-        lambda t: F.size(t["anchors"]) > 0)
+        t["words"].alias("words"), t["pairs"].alias("pairs"), _held_templates(t["pairs"], known, ratio).alias("held"))),
+        lambda t: F.size(t["held"]) > 0)
     found = F.transform(anchored, lambda t: F.struct(
         matching(parts(text), lambda p: F.lit(0)).alias("parts"),
         _best_windows(matching(_windows(t, known), lambda p: p["at"])).alias("windows")))

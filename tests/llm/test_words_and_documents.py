@@ -154,6 +154,25 @@ def test_notices_that_share_their_line(spark):
     assert found == [[("MIT", 1.0)], [("BSD-3-Clause", 1.0)], [("MIT", 1.0)], []]
 
 
+def test_long_license_without_its_longest_word_pairs(spark):
+    # A made-up licence. Every other of its long words is changed where it stands in a longer text.
+    words = [f"longestword{i:02}" for i in range(13)] + [f"w{i}" for i in range(80)]
+    changed = ["mill" if i < 13 and i % 2 else w for i, w in enumerate(words)]
+    text = " ".join([PROSE] * 10 + changed + [PROSE] * 10)
+    matches = spark.createDataFrame([(text,)], "text string").select(
+        license_scan.license_matches(F.col("text"), {"A": [" ".join(words)]})).first()[0]
+    assert [(m.license, m.passage) for m in matches] == [("A", " ".join(changed))]
+
+
+def test_each_notice_of_a_line_counts_once(spark):
+    # Made-up notices, the last one with a word changed.
+    templates = {"A": ["one two three four five six seven"], "B": ["red green blue grey"]}
+    line = "x x one two three four five six seven red green blue grey y z or two three four five six seven x x"
+    matches = spark.createDataFrame([(line,)], "text string").select(license_scan.license_matches(F.col("text"), templates)).first()[0]
+    assert sorted((m.license, m.passage) for m in matches) == [
+        ("A", "one two three four five six seven"), ("A", "or two three four five six seven"), ("B", "red green blue grey")]
+
+
 def test_interactions_in_linear_time_equal_the_sum_over_pairs():
     model = quality_model.FactorisationMachine()
     model.w = np.random.default_rng(1).normal(size=len(model.w)).astype(np.float32)
