@@ -27,7 +27,7 @@ from skytrack.tables import read_table
 
 CAPACITY = 4096
 END_ID = 1
-CACHED_WORDS = 200_000
+CACHED_WORDS = 300_000
 RANKED_TOGETHER = 4096  # pieces of one length that a window ranks, about
 
 _tokenizers: dict[int, "WordTokens"] = {}
@@ -39,7 +39,7 @@ class WordTokens:
 
     For tokenizers that drop white space and never join over it, a text's ids are those of
     its words in a row. Words differ far less often than they occur, so most are looked up.
-    A word of ASCII letters and trailing punctuation is split once more, at that border.
+    A word of letters and trailing ASCII punctuation is split once more, at that border.
     """
 
     def __init__(self, definition: str):
@@ -87,7 +87,7 @@ class WordTokens:
             stems = {}
             for w in new:
                 stem = w.rstrip(_TAILS)
-                if stem != w and stem and stem.isalpha():
+                if stem != w and stem.decode().isalpha():
                     stems[w] = stem, w[len(stem):]
             parts = {p for pair in stems.values() for p in pair}.union(w for w in new if w not in stems)
             fresh: dict[bytes, bytes] = {}

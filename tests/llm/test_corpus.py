@@ -176,6 +176,20 @@ def test_added_tokens_are_read_as_written(spark, monkeypatch):
     assert len(words.known) < 60
 
 
+def test_words_are_encoded_without_their_punctuation(monkeypatch):
+    from tokenizers import Tokenizer
+
+    from skytrack.llm import packing
+
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    words, encoded = packing.WordTokens(tokenizer.to_str()), []
+    encode = words._encode
+    monkeypatch.setattr(words, "_encode", lambda text: encoded.append(text) or encode(text))
+    text = "Été. été, (été) mill! mill? größe*** ÉTÉ%% größe."
+    assert np.frombuffer(next(words.texts([text.encode()])), np.uint32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert not [e for e in encoded if "t" in e and e[-1] in ".,*%"]
+
+
 @pytest.mark.parametrize("n", [0, 1, 7, 3000])
 def test_plan_places_every_length_once(n):
     lengths = np.minimum(np.random.default_rng(n).lognormal(5, 1.3, n).astype(int) + 1, 1024)
